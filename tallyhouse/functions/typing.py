@@ -29,7 +29,7 @@ _PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 def parse_date(text: Column, formats: tuple[str, ...] = DATE_FORMATS) -> Column:
     """The first format that parses to a real calendar date, else NULL."""
-    return F.coalesce(*[F.try_to_date(text, F.lit(fmt)) for fmt in formats])
+    return F.coalesce(*[F.try_to_date(text, fmt) for fmt in formats])
 
 
 def parse_whole_number(text: Column) -> Column:
