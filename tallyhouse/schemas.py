@@ -47,6 +47,21 @@ RAW_SCHEMA = T.StructType(
     ]
 )
 
+# Load metadata the raw table keeps beside the 11 declared columns: the
+# landing file (or archive path), the archive member, the line number in the
+# file or member, and the load time.  Models read only the declared columns.
+LOAD_COLUMNS = ["source_file", "member", "line_no", "loaded_at"]
+
+RAW_TABLE_SCHEMA = T.StructType(
+    RAW_SCHEMA.fields
+    + [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("member", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("loaded_at", T.TimestampType()),
+    ]
+)
+
 REGION_SCHEMA = T.StructType([T.StructField("region", T.StringType())])
 
 COUNTRY_SCHEMA = T.StructType(

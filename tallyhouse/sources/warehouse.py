@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..schemas import LAYER_DATABASES, RAW_COLUMNS, RAW_SCHEMA
+from ..schemas import LAYER_DATABASES, RAW_COLUMNS, RAW_SCHEMA, RAW_TABLE_SCHEMA
 from ..storage import new_run_folder, new_version
 
 RAW_TABLE = "raw_sales_data"
@@ -95,9 +95,22 @@ class Warehouse:
     # The raw layer ------------------------------------------------------------
 
     def append_raw(self, rows: DataFrame) -> None:
-        """Create the raw schema and table if missing, then append typed raw rows."""
-        self.create_if_missing("raw", RAW_TABLE, RAW_SCHEMA)
-        self.append(rows.select(*RAW_COLUMNS), "raw", RAW_TABLE)
+        """Create the raw schema and table if missing, then append typed raw rows.
+
+        Load metadata columns the rows carry (source_file, member, line_no,
+        loaded_at) are kept; missing ones are NULL, and loaded_at defaults to
+        the load time.
+        """
+        self.create_if_missing("raw", RAW_TABLE, RAW_TABLE_SCHEMA)
+        meta = []
+        for field in RAW_TABLE_SCHEMA.fields[len(RAW_COLUMNS):]:
+            if field.name in rows.columns:
+                meta.append(F.col(field.name).cast(field.dataType).alias(field.name))
+            elif field.name == "loaded_at":
+                meta.append(F.current_timestamp().cast(field.dataType).alias(field.name))
+            else:
+                meta.append(F.lit(None).cast(field.dataType).alias(field.name))
+        self.append(rows.select(*RAW_COLUMNS, *meta), "raw", RAW_TABLE)
 
     def raw(self) -> DataFrame:
         return self.table("raw", RAW_TABLE)
