@@ -44,13 +44,49 @@ def unquote_field(field: Column) -> Column:
     return F.when(value == F.lit(""), F.lit(None).cast("string")).otherwise(value)
 
 
+def split_raw(text: Column) -> Column:
+    """Raw fields of a CSV record (still quoted) as array<string>.
+
+    Lines without a double quote take the plain comma split; only quoted
+    lines need the quote-aware pattern.
+    """
+    return F.when(F.instr(text, '"') > 0, F.split(text, _SPLIT_OUTSIDE_QUOTES, -1)).otherwise(
+        F.split(text, ",", -1)
+    )
+
+
 def split_fields(text: Column) -> Column:
-    """All fields of a CSV record as array<string>, empty fields NULL."""
-    raw = F.split(text, _SPLIT_OUTSIDE_QUOTES, -1)
-    return F.transform(raw, unquote_field)
+    """All fields of a CSV record as array<string>, unquoted, empty fields NULL."""
+    return F.transform(split_raw(text), unquote_field)
+
+
+# Spark CSV options equal to the landing dialect: comma separated, double
+# quotes enclose a field and a doubled quote inside stands for one quote, text
+# is kept untrimmed, and an empty field is NULL.
+CSV_OPTIONS = {
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "mode": "PERMISSIVE",
+}
+
+
+def positional_schema(names: list[str] = RAW_COLUMNS) -> str:
+    return ", ".join(f"`{n}` STRING" for n in names)
+
+
+def parsed_fields(text: Column, names: list[str] = RAW_COLUMNS) -> Column:
+    """Fields 0..n-1 of a CSV record as a struct of text; missing and empty fields NULL."""
+    return F.from_csv(text, positional_schema(names), CSV_OPTIONS)
+
 
+def positional_fields(raw_fields: Column | str, names: list[str] = RAW_COLUMNS) -> list[Column]:
+    """Bind raw fields 0..n-1 to names, unquoted; missing fields are NULL, later ones dropped.
 
-def positional_fields(fields: Column | str, names: list[str] = RAW_COLUMNS) -> list[Column]:
-    """Bind fields 0..n-1 of an array to names; missing fields are NULL, later ones dropped."""
-    arr = F.col(fields) if isinstance(fields, str) else fields
-    return [F.get(arr, i).alias(name) for i, name in enumerate(names)]
+    Each bound field is unquoted on its own, with no lambda, so the whole
+    binding stays inside whole-stage code generation.
+    """
+    arr = F.col(raw_fields) if isinstance(raw_fields, str) else raw_fields
+    return [unquote_field(F.get(arr, i)).alias(name) for i, name in enumerate(names)]

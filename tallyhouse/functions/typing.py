@@ -20,16 +20,26 @@ from ..schemas import (
     WHOLE_NUMBER_COLUMNS,
 )
 
-# Accepted date layouts, tried in this order.
-DATE_FORMATS = ("yyyy-MM-dd", "M/d/yyyy")
+# Accepted date layouts, each with the shape of text it applies to.
+DATE_FORMATS = (
+    ("yyyy-MM-dd", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+    ("M/d/yyyy", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"),
+)
 
 _WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 _PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
-def parse_date(text: Column, formats: tuple[str, ...] = DATE_FORMATS) -> Column:
-    """The first format that parses to a real calendar date, else NULL."""
-    return F.coalesce(*[F.try_to_date(text, fmt) for fmt in formats])
+def parse_date(text: Column, formats: tuple[tuple[str, str], ...] = DATE_FORMATS) -> Column:
+    """The real calendar date of text in one of the layouts, else NULL.
+
+    The layout is chosen by the text's shape first, so that only impossible
+    dates (such as 2/30/2016) reach the parser's failure path.
+    """
+    expr = F.lit(None).cast("date")
+    for fmt, shape in reversed(formats):
+        expr = F.when(text.rlike(shape), F.try_to_date(text, fmt)).otherwise(expr)
+    return expr
 
 
 def parse_whole_number(text: Column) -> Column:

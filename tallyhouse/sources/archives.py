@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..executors import ship_by_value
+from ..schemas import RAW_COLUMNS
 from . import landing
 
 ship_by_value(__name__)
@@ -94,8 +95,8 @@ def _member_records(member_lines: DataFrame) -> DataFrame:
 
 def read_zipped_csv(member_lines: DataFrame) -> DataFrame:
     """Records of every CSV member (header dropped, blank lines skipped) bound by position as text."""
-    recs = landing.records(_member_records(member_lines))
-    return recs.select("path", "member", "line_no", *landing.positional_fields_of("fields"))
+    lines = landing.with_text(_member_records(member_lines)).where(F.col("text") != "")
+    return landing.bind_positional(lines).select("path", "member", "line_no", *RAW_COLUMNS)
 
 
 def typed_member_lines(member_lines: DataFrame) -> DataFrame:

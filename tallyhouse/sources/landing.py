@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.csv import is_blank, is_header, positional_fields, split_fields, strip_carriage_return
+from ..functions.csv import is_blank, is_header, parsed_fields, split_raw, strip_carriage_return, unquote_field
 from ..functions.typing import field_fails, first_failure, typed_value
 from ..operators.lookup import sized_lookup
 from ..schemas import RAW_COLUMNS, RAW_SCHEMA
@@ -51,25 +51,35 @@ def with_text(lines: DataFrame) -> DataFrame:
 
 
 def records(lines: DataFrame) -> DataFrame:
-    """Non-blank lines (header lines included) with their parsed fields."""
-    return with_text(lines).where(~is_blank(F.col("text"))).withColumn("fields", split_fields(F.col("text")))
+    """Non-blank lines (header lines included) with their raw, still quoted, fields."""
+    return with_text(lines).where(~is_blank(F.col("text"))).withColumn("fields", split_raw(F.col("text")))
 
 
 def read_csv_lines(lines: DataFrame) -> DataFrame:
     """Every non-blank line as a record: field_count and all fields as text (empty -> NULL)."""
     return records(lines).select(
-        *LINE_COLUMNS, F.size("fields").cast("int").alias("field_count"), "fields"
+        *LINE_COLUMNS,
+        F.size("fields").cast("int").alias("field_count"),
+        F.transform("fields", unquote_field).alias("fields"),
     )
 
 
-def map_columns(lines: DataFrame) -> DataFrame:
-    """Fields 0..10 of every non-blank line bound by position to the raw column names, as text."""
-    return records(lines).select(*LINE_COLUMNS, *positional_fields("fields"))
+def bind_positional(df: DataFrame) -> DataFrame:
+    """Parse ``text`` once per row into the 11 raw columns, as text.
 
+    The parse runs inside a generator (``inline`` of a one-element array), so
+    the bound fields are plain attributes: filters on values derived from them
+    (such as the reject reason) are evaluated on the parsed columns instead of
+    re-parsing the line for every field they mention.
+    """
+    keep = [c for c in df.columns if c not in RAW_COLUMNS]
+    return df.select(*keep, F.inline(F.array(parsed_fields(F.col("text")))))
 
-def positional_fields_of(fields: str):
-    """Fields 0..10 of an array column bound to the raw column names, as text."""
-    return positional_fields(fields)
+
+def map_columns(lines: DataFrame) -> DataFrame:
+    """Fields 0..10 of every non-blank line bound by position to the raw column names, as text."""
+    recs = with_text(lines).where(~is_blank(F.col("text")))
+    return bind_positional(recs).select(*LINE_COLUMNS, *RAW_COLUMNS)
 
 
 def header_files(lines: DataFrame) -> DataFrame:
@@ -87,8 +97,8 @@ def read_csv_with_header(lines: DataFrame) -> DataFrame:
 
 def data_records(lines: DataFrame) -> DataFrame:
     """Non-blank, non-header lines with their positional text fields."""
-    recs = records(lines).where(~is_header(F.col("text")))
-    return recs.select(*[c for c in lines.columns], "text", *positional_fields("fields"))
+    text = with_text(lines)
+    return bind_positional(text.where(~is_blank(F.col("text")) & ~is_header(F.col("text"))))
 
 
 def type_fields(bound: DataFrame) -> DataFrame:
@@ -135,12 +145,14 @@ def load_audit_by_file(lines: DataFrame) -> DataFrame:
     blank = is_blank(F.col("text"))
     header = ~blank & is_header(F.col("text"))
     data = ~blank & ~header
-    fields = F.when(data, split_fields(F.col("text")))
-    bound = text.select(
-        "source_file", blank.alias("blank"), header.alias("header"), data.alias("data"),
-        *positional_fields(fields),
+    flagged = text.select(
+        "source_file",
+        "text",
+        blank.alias("blank"),
+        header.alias("header"),
+        data.alias("data"),
     )
-    typed = type_fields(bound)
+    typed = type_fields(bind_positional(flagged))
     return typed.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("header")).alias("header_lines"),
