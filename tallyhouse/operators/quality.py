@@ -188,7 +188,30 @@ class DataTest:
     violations: DataFrame | None
 
 
-def quality_report(tests: Sequence[DataTest]) -> DataFrame:
+def row_test_counts(layer: str, relation: str, df: DataFrame, tests: Sequence[tuple[str, str, Column]]) -> DataFrame:
+    """Failures of row-level tests on one table, from a single scan.
+
+    Each test is (test, target, violation) where violation is true for a
+    failing row; an unknown (NULL) violation passes.  Returns one row per
+    test in the layout of ``quality_report``.
+    """
+    counts = df.agg(
+        *[F.count_if(F.coalesce(violation, F.lit(False))).alias(f"failures_{i}") for i, (_, _, violation) in enumerate(tests)]
+    )
+    rows = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(test).alias("test"), F.lit(target).alias("target"), F.col(f"failures_{i}").alias("failures"))
+                for i, (test, target, _) in enumerate(tests)
+            ]
+        )
+    )
+    return counts.select(rows.alias("r")).select(
+        F.lit(layer).alias("layer"), F.lit(relation).alias("relation"), "r.test", "r.target", "r.failures"
+    )
+
+
+def quality_report(tests: Sequence[DataTest], counted: Sequence[DataFrame] = ()) -> DataFrame:
     """(layer, relation, test, target, failures, passed) for every test, in one job.
 
     A test without violations to compute (for example an equality test with
@@ -213,6 +236,7 @@ def quality_report(tests: Sequence[DataTest]) -> DataFrame:
     schema = "layer string, relation string, test string, target string, failures bigint"
     if skipped and spark is not None:
         parts.append(spark.createDataFrame(skipped, schema))
+    parts.extend(counted)
     report = _union_all(parts)
     return report.withColumn(
         "passed", F.when(F.col("failures").isNotNull(), F.col("failures") == 0)

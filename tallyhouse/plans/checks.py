@@ -110,46 +110,57 @@ def enforce_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_test_suite(layers: Layers, views: dict[str, DataFrame] | None = None, snapshot: DataFrame | None = None):
-    """Every declared data test of the warehouse, plus the business-rule tests."""
+    """Every declared data test of the warehouse plus the business-rule tests.
+
+    Returns (tests, counted): tests whose violations are computed one by one,
+    and the failure counts of all row-level tests (not-null, expression),
+    fused into one scan per table.
+    """
     views = views or _views(layers)
     raw = layers.raw.select(*RAW_COLUMNS)
     T = quality.DataTest
+    def null(c):
+        return ("not_null", c, F.col(c).isNull())
+
+    def unmet(pred):
+        return ("expression", pred, ~F.expr(pred))
+
+    counted = [quality.row_test_counts("raw", "raw_sales_data", raw, [null(c) for c in RAW_REQUIRED] + [unmet("units_sold > 0")])]
     tests = [T("raw", "raw_sales_data", "not_empty", "", quality.check_not_empty({"raw_sales_data": raw}))]
-    for c in RAW_REQUIRED:
-        tests.append(T("raw", "raw_sales_data", "not_null", c, quality.check_not_null(raw, [c])))
-    tests.append(T("raw", "raw_sales_data", "expression", "units_sold > 0", quality.check_expression(raw, "units_sold > 0")))
     normalized = {**layers.lookups(), "orders": layers.orders}
     keys = {"region": "region", "country": "country", "product": "item_type", "order_priority": "order_priority", "orders": "id"}
+    row_checks = {
+        "product": [unmet("unit_cost >= 0"), unmet("unit_price >= 0")],
+        "orders": [unmet("units_sold > 0")],
+    }
     for name, df in normalized.items():
         tests.append(T("normalized", name, "not_empty", "", quality.check_not_empty({name: df})))
-        for c in df.columns:
-            tests.append(T("normalized", name, "not_null", c, quality.check_not_null(df, [c])))
         tests.append(T("normalized", name, "unique", keys[name], quality.check_unique(df, keys[name])))
+        counted.append(quality.row_test_counts("normalized", name, df, [null(c) for c in df.columns] + row_checks.get(name, [])))
     tests.append(T("normalized", "region", "unique_combination", "region", quality.check_unique_combination(layers.region, ["region"])))
     tests.append(T("normalized", "country", "relationship", "region -> region.region",
                    quality.check_relationship(layers.country, "region", layers.region, "region", id_column="country")))
-    tests.append(T("normalized", "product", "expression", "unit_cost >= 0", quality.check_expression(layers.product, "unit_cost >= 0")))
-    tests.append(T("normalized", "product", "expression", "unit_price >= 0", quality.check_expression(layers.product, "unit_price >= 0")))
     tests.append(T("normalized", "order_priority", "accepted_values", "order_priority",
                    quality.check_accepted_values(layers.order_priority, "order_priority", PRIORITY_CODES)))
     orders = layers.orders
     for col, parent, field in [("country", layers.country, "country"), ("order_priority", layers.order_priority, "order_priority"), ("product_id", layers.product, "item_type")]:
         tests.append(T("normalized", "orders", "relationship", f"{col} -> {field}", quality.check_relationship(orders, col, parent, field)))
-    tests.append(T("normalized", "orders", "expression", "units_sold > 0", quality.check_expression(orders, "units_sold > 0")))
     ch, pr, rg, pp, rd = (views[k] for k in ["performance_by_channel", "performance_by_order_priority", "performance_by_region", "product_performance", "revenue_by_date"])
     tests.append(T("analytics", "performance_by_channel", "equality", "snapshot",
                    None if snapshot is None else quality.check_equality(ch, snapshot)))
-    for rel, df, cols in [("performance_by_channel", ch, ["sales_channel", "total_revenue"]), ("performance_by_order_priority", pr, ["order_priority", "avg_days_to_ship"]),
-                          ("performance_by_region", rg, ["region", "total_revenue"]), ("product_performance", pp, ["item_type"]), ("revenue_by_date", rd, ["order_date", "total_revenue"])]:
-        for c in cols:
-            tests.append(T("analytics", rel, "not_null", c, quality.check_not_null(df, [c])))
+    view_rows = [
+        ("performance_by_channel", ch, [null("sales_channel"), null("total_revenue"), unmet("total_revenue >= 0")]),
+        ("performance_by_order_priority", pr, [null("order_priority"), null("avg_days_to_ship"), unmet("avg_days_to_ship >= 0")]),
+        ("performance_by_region", rg, [null("region"), null("total_revenue"), unmet("total_revenue >= 0")]),
+        ("product_performance", pp, [null("item_type"), unmet("profit_margin <= 100")]),
+        ("revenue_by_date", rd, [null("order_date"), null("total_revenue"), unmet("total_revenue >= 0")]),
+    ]
+    for rel, df, checks_of_view in view_rows:
+        counted.append(quality.row_test_counts("analytics", rel, df, checks_of_view))
     tests.append(T("analytics", "performance_by_channel", "accepted_values", "sales_channel", quality.check_accepted_values(ch, "sales_channel", ["Online", "Offline"])))
     tests.append(T("analytics", "performance_by_order_priority", "accepted_values", "order_priority", quality.check_accepted_values(pr, "order_priority", PRIORITY_CODES)))
     tests.append(T("analytics", "performance_by_region", "relationship", "region -> region.region", quality.check_relationship(rg, "region", layers.region, "region", id_column="country")))
     tests.append(T("analytics", "product_performance", "relationship", "item_type -> product.item_type", quality.check_relationship(pp, "item_type", layers.product, "item_type", id_column="item_type")))
-    for rel, df, pred in [("performance_by_channel", ch, "total_revenue >= 0"), ("performance_by_order_priority", pr, "avg_days_to_ship >= 0"),
-                          ("performance_by_region", rg, "total_revenue >= 0"), ("product_performance", pp, "profit_margin <= 100"), ("revenue_by_date", rd, "total_revenue >= 0")]:
-        tests.append(T("analytics", rel, "expression", pred, quality.check_expression(df, pred)))
     tests += [
         T("raw", "raw_sales_data_clean", "raw_data_deduplicated", "order_id", reconcile.raw_data_deduplicated(layers.clean)),
         T("normalized", "region", "all_regions_have_countries", "region", reconcile.all_regions_have_countries(layers.region, layers.country)),
@@ -162,11 +173,12 @@ def data_test_suite(layers: Layers, views: dict[str, DataFrame] | None = None, s
         T("analytics", "product_performance", "profit_correctly_calculated", "total_profit", reconcile.profit_correctly_calculated(pp, rd)),
         T("analytics", "performance_by_region", "region_country_counts_match", "country", reconcile.region_country_counts_match(rg, layers.region, layers.country)),
     ]
-    return tests
+    return tests, counted
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.quality_report(data_test_suite(sales_layers(spark, data_dir)))
+    tests, counted = data_test_suite(sales_layers(spark, data_dir))
+    return quality.quality_report(tests, counted)
 
 
 def raw_data_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,9 +114,14 @@ def relation_counts(warehouse: Warehouse) -> DataFrame:
 def rebuild_and_test(warehouse: Warehouse, snapshot: DataFrame | None = None) -> BuildResult:
     """Rebuild every layer, publish the views, then run the whole data-test suite."""
     layers = build_models(warehouse)
-    views = {v: warehouse.table("analytics", v) for v in VIEW_NAMES}
-    report = quality.quality_report(data_test_suite(layers, views, snapshot))
-    stored = warehouse.replace(report, "analytics", "data_test_results")
+    # Each view is computed once for all its tests; the results are small aggregates.
+    views = {v: warehouse.table("analytics", v).persist() for v in VIEW_NAMES}
+    try:
+        tests, counted = data_test_suite(layers, views, snapshot)
+        stored = warehouse.replace(quality.quality_report(tests, counted), "analytics", "data_test_results")
+    finally:
+        for view in views.values():
+            view.unpersist()
     failed = [
         f"{r['relation']}.{r['test']}({r['target']})" for r in stored.where(F.col("passed") == F.lit(False)).collect()
     ]
