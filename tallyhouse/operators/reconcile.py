@@ -2,7 +2,7 @@
 
 Each returns its violations; no rows means the test passes.  Totals are
 one-row aggregates compared with a scalar subquery, so no cross join and no
-driver round trip is needed.
+Spark-driver round trip is needed.
 """
 
 from __future__ import annotations

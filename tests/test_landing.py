@@ -71,6 +71,7 @@ def _zip(members):
 def test_zipped_members_and_unreadable_archives(spark):
     header = "Region,Country,Item Type\r\n"
     good = _zip({"a.csv": header + "\r\n".join(GOLDEN_LINES[:4]) + "\r\n", "B.CSV": header + GOLDEN_LINES[4] + "\n", "manifest.txt": "not data"})
+    # A truncated archive, cut short here to stand for a damaged delivery (made up for the test).
     truncated = good[: len(good) // 2]
     rows = spark.createDataFrame([("good.zip", bytearray(good)), ("bad.zip", bytearray(truncated))], "path string, content binary")
     member_lines = archives.archive_member_lines(rows)
