@@ -31,17 +31,17 @@ def read_landing_text(spark: SparkSession, folder: str) -> DataFrame:
     exact; landing files are individually small and many, which spreads them
     over tasks.
     """
-    files = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(folder)
-    lines = files.select(
-        F.input_file_name().alias("source_file"),
-        F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line"),
+    files = spark.read.option("recursiveFileLookup", True).text(folder, wholetext=True)
+    split = files.select(
+        F.input_file_name().alias("source_file"), F.split(F.col("value"), "\n", -1).alias("lines")
+    )
+    lines = split.select(
+        "source_file", F.size("lines").alias("n"), F.posexplode("lines").alias("pos", "line")
     )
     # A file ending with a newline yields one empty string after it: not a line.
-    ends = lines.groupBy("source_file").agg(F.max("pos").alias("last_pos"))
-    return (
-        lines.join(ends, "source_file")
-        .where(~((F.col("pos") == F.col("last_pos")) & (F.col("line") == "")))
-        .select("source_file", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    trailing = (F.col("pos") == F.col("n") - 1) & (F.col("line") == "")
+    return lines.where(~trailing).select(
+        "source_file", (F.col("pos") + 1).cast("long").alias("line_no"), "line"
     )
 
 

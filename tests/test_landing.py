@@ -81,3 +81,12 @@ def test_zipped_members_and_unreadable_archives(spark):
     assert [r["path"] for r in archives.unreadable_archives(member_lines).collect()] == ["bad.zip"]
     keys = sorted((r["member"], r["line_no"]) for r in archives.read_zipped_csv(member_lines).collect())
     assert keys[0] == ("B.CSV", 2) and ("a.csv", 5) in keys
+
+
+def test_landing_folder_lines_are_numbered_per_file(spark, tmp_path):
+    # Two small landing files written for the test: one CRLF with a blank line, one without a final newline.
+    (tmp_path / "a.csv").write_bytes(b"a,b\r\nc,d\r\n\r\ne\n")
+    (tmp_path / "b.csv").write_bytes(b"x,y")
+    lines = landing.read_landing_text(spark, str(tmp_path))
+    got = sorted((r["source_file"].rsplit("/", 1)[-1], r["line_no"], r["line"]) for r in lines.collect())
+    assert got == [("a.csv", 1, "a,b\r"), ("a.csv", 2, "c,d\r"), ("a.csv", 3, "\r"), ("a.csv", 4, "e"), ("b.csv", 1, "x,y")]
