@@ -6,7 +6,7 @@ one class is the centre and only it is paired with the others, so the number of
 pairs is that of the bucket's members.  The centre is the member that meets the
 most others over all its buckets, which is the text that copies derive from.
 Pairs are confirmed on the full shingle sets.  Buckets whose members are not all
-connected take further centres, as long as that finds new links.
+connected are then compared further.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructType
 
 from tallyhouse.executors import ship_by_value
 from tallyhouse.llm import signatures
@@ -24,11 +25,19 @@ from tallyhouse.sources.tables import read_table
 
 MIN_PERCENT = 75
 BAND_ROWS = 4
+#: Buckets of up to this many classes are compared pair by pair where their centre leaves them apart.
+SMALL_BUCKET = 16
 
+ship_by_value(__name__)
 ship_by_value(signatures.__name__)
 
 
-@F.pandas_udf("n_shingles bigint, fingerprint binary, bands array<bigint>")
+_SIGNED = (
+    StructType().add("n_shingles", LongType()).add("fingerprint", BinaryType()).add("bands", ArrayType(LongType()))
+)
+
+
+@F.pandas_udf(_SIGNED)
 def _signed(texts: pd.Series) -> pd.DataFrame:
     """Size, fingerprint and band keys of each text's shingle set."""
     rows = []
@@ -36,10 +45,10 @@ def _signed(texts: pd.Series) -> pd.DataFrame:
         hashes = signatures.shingle_hashes(text)
         bands = signatures.band_keys(signatures.signature(hashes), BAND_ROWS).view(np.int64) if len(hashes) else None
         rows.append((len(hashes), signatures.fingerprint(hashes), bands))
-    return pd.DataFrame(rows, columns=["n_shingles", "fingerprint", "bands"])
+    return pd.DataFrame(rows, columns=_SIGNED.names)
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(BooleanType())
 def _linked(left: pd.Series, right: pd.Series) -> pd.Series:
     """Whether two texts' full shingle sets are similar enough."""
     linked = []
@@ -51,12 +60,12 @@ def _linked(left: pd.Series, right: pd.Series) -> pd.Series:
 
 
 def _bucket_members(classes: DataFrame) -> DataFrame:
-    """(bucket, node, weight) for buckets of several classes; the weight counts a node's meetings with others."""
+    """(bucket, size, node, weight) for buckets of several classes; the weight counts a node's meetings with others."""
     places = classes.select("node", F.explode("bands").alias("bucket"))
     shared = places.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(places.join(shared, "bucket"), "bucket-members")
     weights = members.groupBy("node").agg(F.sum("size").alias("weight"))
-    return stored(members.select("bucket", "node").join(weights, "node"), "weighted-members")
+    return stored(members.join(weights, "node"), "weighted-members")
 
 
 def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -84,45 +93,56 @@ def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
         ends = labels.select(F.col("node").alias("centre"), F.col("component").alias("other"))
 
 
+def _confirmed(pairs: DataFrame, labels: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs of different components whose texts are similar enough."""
+    owners = labels.select(F.col("node").alias("centre"), F.col("component").alias("centre_component"))
+    centres = texts.select(F.col("node").alias("centre"), F.col("text").alias("centre_text"))
+    apart = pairs.distinct().join(labels, "node").join(owners, "centre").where("component != centre_component")
+    return stored(
+        apart.select("centre", "node").join(texts, "node").join(centres, "centre").where(_linked("text", "centre_text")).select("centre", "node"),
+        "confirmed-links",
+    )
+
+
 def _components(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """(node, component) for all bucket members, by rounds of one centre per bucket."""
+    """(node, component) for all bucket members.
+
+    First each bucket's centre is paired with its other members.  Where that
+    leaves a bucket in several components, small buckets pair all members that
+    are still apart, and large ones go on with their next centres for as long as
+    these find links.
+    """
     order = F.struct((-F.col("weight")).alias("weight"), F.col("node").alias("node"))
     labels = stored(members.select("node", order.alias("component")).distinct(), "components")
-    placed = members.select("bucket", "node", order.alias("order"))
-    last = None
+    placed = members.select("bucket", "size", "node", order.alias("order"))
+    centres = placed.groupBy("bucket").agg(F.min("order").alias("last"))
+    star = lambda centres: placed.join(centres, "bucket").select(F.col("last.node").alias("centre"), "node")
+    labels = _merged(labels, _confirmed(star(centres), labels, texts))
+
+    now = placed.where(F.col("size") <= SMALL_BUCKET).join(labels, "node").select("bucket", "node", "component")
+    others = now.select("bucket", F.col("node").alias("centre"), F.col("component").alias("other"))
+    apart = now.join(others, "bucket").where("component < other").select("centre", "node")
+    labels = _merged(labels, _confirmed(apart, labels, texts))
+
+    large = placed.where(F.col("size") > SMALL_BUCKET)
     while True:
-        current = placed.join(labels, "node")
-        if last is not None:
-            current = current.join(last, "bucket")
-        centre = F.min("order") if last is None else F.min(F.when(F.col("order") > F.col("last"), F.col("order")))
         centres = stored(
-            current.groupBy("bucket")
-            .agg(centre.alias("last"), F.min("component").alias("low"), F.max("component").alias("high"))
+            large.join(labels, "node")
+            .join(centres, "bucket")
+            .groupBy("bucket")
+            .agg(
+                F.min(F.when(F.col("order") > F.col("last"), F.col("order"))).alias("last"),
+                F.min("component").alias("low"),
+                F.max("component").alias("high"),
+            )
             .where("low != high and last is not null")
             .select("bucket", "last"),
             "bucket-centres",
         )
-        owners = labels.select(F.col("node").alias("centre"), F.col("component").alias("centre_component"))
-        pairs = (
-            placed.join(centres, "bucket")
-            .select("node", F.col("last.node").alias("centre"))
-            .where("node != centre")
-            .distinct()
-            .join(labels, "node")
-            .join(owners, "centre")
-            .where("component != centre_component")
-            .select("centre", "node")
-        )
-        links = stored(
-            pairs.join(texts, "node")
-            .join(texts.select(F.col("node").alias("centre"), F.col("text").alias("centre_text")), "centre")
-            .where(_linked("text", "centre_text"))
-            .select("centre", "node"),
-            "confirmed-links",
-        )
+        links = _confirmed(star(centres), labels, texts)
         if links.isEmpty():
             return labels
-        labels, last = _merged(labels, links), centres
+        labels = _merged(labels, links)
 
 
 def duplicate_components(docs: DataFrame) -> DataFrame:
