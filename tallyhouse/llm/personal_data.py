@@ -23,8 +23,8 @@ from tallyhouse.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 #: The labelled table holds this many lines at most, each of up to so many characters.
-TRAINING_LINES = 3000
-TRAINING_LINE_CHARS = 2000
+TRAINING_LINES = 2000
+TRAINING_LINE_CHARS = 500
 
 ship_by_value(__name__)
 ship_by_value(crf.__name__)
@@ -35,7 +35,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _MARKED = re.compile(r"[0-9@]")
-_TELLING = re.compile(r"[^\n]*[0-9@][^\n]*")
+_LINE = re.compile(r"[^\n]+")
 
 
 def _passes_luhn(digits: str) -> bool:
@@ -69,8 +69,8 @@ def training_lines(docs: DataFrame) -> DataFrame:
     """A labelled table made by the patterns: (line, labels), one label per word, a bounded random pick of lines."""
     lines = (
         docs.where(F.col("text").rlike("[0-9@]"))
-        .select(F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(r"[^\n]*[0-9@][^\n]*"), F.lit(0)))).alias("line"))
-        .where(F.length("line") <= TRAINING_LINE_CHARS)
+        .select(F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
+        .where((F.length("line") <= TRAINING_LINE_CHARS) & F.col("line").rlike("[0-9@]"))
         .orderBy(F.xxhash64("line"), "line")
         .limit(TRAINING_LINES)
     )
@@ -100,7 +100,13 @@ def _tagger(weights: crf.Weights):
     @F.pandas_udf("n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base_sha256 string, spans string")
     def tag(texts: pd.Series) -> pd.DataFrame:
         texts = [text or "" for text in texts]
-        places = [(at, line.start(), line[0]) for at, text in enumerate(texts) if _MARKED.search(text) for line in _TELLING.finditer(text)]
+        places = [
+            (at, line.start(), line[0])
+            for at, text in enumerate(texts)
+            if _MARKED.search(text)
+            for line in _LINE.finditer(text)
+            if _MARKED.search(line[0])
+        ]
         added: dict[int, list[tuple[str, int, int]]] = {}
         for (at, offset, _), found in zip(places, crf.tag([line for _, _, line in places], weights)):
             added.setdefault(at, []).extend((KINDS[label - 1], offset + start, offset + end) for label, start, end in found)
