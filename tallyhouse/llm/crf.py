@@ -18,7 +18,8 @@ BATCH = 256
 _CLASSES = bytes(
     48 if 48 <= b <= 57 else 65 if 65 <= b <= 90 else 97 if 97 <= b <= 122 or b >= 128 else b for b in range(256)
 )
-_LETTERS = re.compile(rb"A?a+|AA+")
+_LETTERS = re.compile(rb"[Aa]+")
+_DIGITS = re.compile(rb"0+")
 
 
 class Weights(NamedTuple):
@@ -27,9 +28,9 @@ class Weights(NamedTuple):
 
 
 def shape(word: str) -> int:
-    """The number of a word's shape: runs of letters count as one, digits each for themselves."""
-    classes = word[:64].encode("utf-8", "surrogatepass").translate(_CLASSES)
-    return 1 + zlib.crc32(_LETTERS.sub(b"a", classes)) % (SHAPES - 1)
+    """The number of a word's shape: runs of letters count as one, digits each, or as one beside letters."""
+    classes = _LETTERS.sub(b"a", word[:64].encode("utf-8", "surrogatepass").translate(_CLASSES))
+    return 1 + zlib.crc32(_DIGITS.sub(b"0", classes) if b"a" in classes else classes) % (SHAPES - 1)
 
 
 def _padded(sequences: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
