@@ -24,7 +24,7 @@ HEADER_PREFIX = "Region,Country,"
 def strip_carriage_return(line: Column | str) -> Column:
     """The line without one trailing carriage return (CRLF files)."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def is_blank(text: Column) -> Column:

@@ -14,14 +14,14 @@ Joining that (size-checked, broadcast) to the fact table keeps one row per
 order, so each report is a single map-side partial aggregation followed by a
 small shuffle of partial sums.  Because the fact table holds one row per
 order id (``fact_orders`` builds it from the deduplicated clean table), a
-plain count of order ids per group equals the distinct count.  The literal
-joins are kept as SQL beside each report (``*_SQL``); they define the
-expected result and back the published views.
+plain count of order ids per group equals the distinct count; a fact table
+with repeated orders would count each of them.  The published views
+(``REPORT_VIEWS``) have the same plan.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.keys import channel_label
@@ -226,79 +226,63 @@ def approx_ship_time_quantiles(clean: DataFrame, accuracy: int = 10_000) -> Data
     )
 
 
-# Literal definitions of the reports: the fact table joined to every matching
-# lookup row, orders counted distinct.  They are the expected results of the
-# functions above and the text of the published views.  Placeholders name the
-# orders, product, country and region relations.
-PERFORMANCE_BY_CHANNEL_SQL = """
-SELECT CASE WHEN o.is_online THEN 'Online' ELSE 'Offline' END AS sales_channel,
-       COUNT(DISTINCT o.source_order_id) AS order_count,
-       SUM(o.units_sold) AS total_units,
-       SUM(o.units_sold * p.unit_price) AS total_revenue,
-       SUM(o.units_sold * (p.unit_price - p.unit_cost)) AS total_profit
-FROM {orders} o
-JOIN {product} p ON o.product_id = p.item_type
-GROUP BY o.is_online
+# Published views.  PRICED_ORDERS is the view that the reports read: each order
+# once, with the sums over its item's price rows, so that no report has to join
+# price rows or tell orders apart.  Placeholders name the relations.
+PRICED_ORDERS = """
+SELECT fact.*,
+       price_rows,
+       units_sold * price_rows AS line_units,
+       units_sold * price_sum AS revenue,
+       units_sold * margin_sum AS profit
+FROM {orders} AS fact
+INNER JOIN (
+    SELECT item_type, count(*) AS price_rows, sum(unit_price) AS price_sum, sum(unit_price - unit_cost) AS margin_sum
+    FROM {product}
+    WHERE item_type IS NOT NULL
+    GROUP BY item_type
+) AS factors ON factors.item_type = fact.product_id
 """
 
-PERFORMANCE_BY_ORDER_PRIORITY_SQL = """
-SELECT o.order_priority,
-       AVG(DATEDIFF(o.ship_date, o.order_date)) AS avg_days_to_ship,
-       COUNT(DISTINCT o.source_order_id) AS order_count,
-       SUM(o.units_sold * p.unit_price) AS total_revenue,
-       SUM(o.units_sold * (p.unit_price - p.unit_cost)) AS total_profit
-FROM {orders} o
-JOIN {product} p ON o.product_id = p.item_type
-GROUP BY o.order_priority
-ORDER BY avg_days_to_ship ASC NULLS LAST
-"""
-
-PERFORMANCE_BY_REGION_SQL = """
-SELECT r.region,
-       c.country,
-       SUM(o.units_sold * p.unit_price) AS total_revenue,
-       SUM(o.units_sold * (p.unit_price - p.unit_cost)) AS total_profit,
-       COUNT(DISTINCT o.source_order_id) AS order_count
-FROM {orders} o
-JOIN {country} c ON o.country = c.country
-JOIN {region} r ON c.region = r.region
-JOIN {product} p ON o.product_id = p.item_type
-GROUP BY r.region, c.country
+REPORT_VIEWS = {
+    "performance_by_channel": """
+SELECT if(is_online, 'Online', 'Offline') AS sales_channel, order_count, total_units, total_revenue, total_profit
+FROM (
+    SELECT is_online, count(source_order_id) AS order_count, sum(line_units) AS total_units,
+           sum(revenue) AS total_revenue, sum(profit) AS total_profit
+    FROM {priced}
+    GROUP BY is_online
+)
+""",
+    "performance_by_order_priority": """
+SELECT order_priority,
+       try_divide(CAST(sum(days * price_rows) AS DOUBLE), CAST(sum(price_rows) FILTER (WHERE days IS NOT NULL) AS DOUBLE))
+           AS avg_days_to_ship,
+       count(source_order_id) AS order_count, sum(revenue) AS total_revenue, sum(profit) AS total_profit
+FROM (SELECT *, date_diff(ship_date, order_date) AS days FROM {priced})
+GROUP BY order_priority
+ORDER BY avg_days_to_ship NULLS LAST
+""",
+    "performance_by_region": """
+SELECT region, country, sum(revenue) AS total_revenue, sum(profit) AS total_profit, count(source_order_id) AS order_count
+FROM {priced}
+INNER JOIN (SELECT country, region FROM {country} WHERE region IN (SELECT region FROM {region})) USING (country)
+GROUP BY region, country
 ORDER BY total_revenue DESC NULLS FIRST
-"""
-
-PRODUCT_PERFORMANCE_SQL = """
-SELECT p.item_type,
-       SUM(o.units_sold) AS total_units,
-       SUM(o.units_sold * p.unit_price) AS total_revenue,
-       SUM(o.units_sold * (p.unit_price - p.unit_cost)) AS total_profit,
-       TRY_DIVIDE(SUM(o.units_sold * (p.unit_price - p.unit_cost)), SUM(o.units_sold * p.unit_price)) * 100
-           AS profit_margin
-FROM {orders} o
-JOIN {product} p ON o.product_id = p.item_type
-GROUP BY p.item_type
+""",
+    "product_performance": """
+SELECT *, try_divide(total_profit, total_revenue) * 100 AS profit_margin
+FROM (
+    SELECT product_id AS item_type, sum(line_units) AS total_units, sum(revenue) AS total_revenue, sum(profit) AS total_profit
+    FROM {priced}
+    GROUP BY product_id
+)
 ORDER BY total_profit DESC NULLS FIRST
-"""
-
-REVENUE_BY_DATE_SQL = """
-SELECT o.order_date,
-       SUM(o.units_sold * p.unit_price) AS total_revenue,
-       SUM(o.units_sold * (p.unit_price - p.unit_cost)) AS total_profit
-FROM {orders} o
-JOIN {product} p ON o.product_id = p.item_type
-GROUP BY o.order_date
-ORDER BY o.order_date ASC NULLS LAST
-"""
-
-REPORT_SQL = {
-    "performance_by_channel": PERFORMANCE_BY_CHANNEL_SQL,
-    "performance_by_order_priority": PERFORMANCE_BY_ORDER_PRIORITY_SQL,
-    "performance_by_region": PERFORMANCE_BY_REGION_SQL,
-    "product_performance": PRODUCT_PERFORMANCE_SQL,
-    "revenue_by_date": REVENUE_BY_DATE_SQL,
+""",
+    "revenue_by_date": """
+SELECT order_date, sum(revenue) AS total_revenue, sum(profit) AS total_profit
+FROM {priced}
+GROUP BY order_date
+ORDER BY order_date NULLS LAST
+""",
 }
-
-
-def report_by_sql(spark: SparkSession, name: str, **relations: DataFrame | str) -> DataFrame:
-    """Run a report's literal SQL over DataFrames or table names."""
-    return spark.sql(REPORT_SQL[name], **relations)

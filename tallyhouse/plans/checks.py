@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import analytics, quality, reconcile
 from ..schemas import NORMALIZED_CONTRACTS, PRIORITY_CODES, RAW_COLUMNS
 from ..sources.tables import read_raw_sales, read_table
-from .layers import Layers
-from .models import sales_layers
+from .layers import Layers, sales_layers
 
 # Required (not-null) columns of the raw table.
 RAW_REQUIRED = ["order_id", "region", "country", "item_type", "units_sold"]

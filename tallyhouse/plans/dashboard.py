@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import dashboard as dash
 from ..sources.tables import read_table
-from .models import sales_layers
+from .layers import sales_layers
 
 # Default selections of the dashboard's date, geography and category filters.
 DATE_RANGE = ("2015-01-01", "2015-12-31")

@@ -20,7 +20,7 @@ from ..schemas import ORDERS_COLUMNS, RAW_COLUMNS
 from ..sources.tables import read_table
 from ..sources.warehouse import Warehouse
 from .loads import _suffix
-from .models import sales_layers
+from .layers import sales_layers
 
 TARGET_TABLE = "orders"
 

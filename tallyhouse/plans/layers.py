@@ -25,6 +25,7 @@ from ..operators.normalize import (
     dim_region,
     fact_orders,
 )
+from ..sources.tables import read_raw_sales
 from ..storage import new_run_folder
 
 LOOKUP_BUILDERS = {
@@ -52,7 +53,7 @@ class Layers:
     def store(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.folder}/{name}"
         df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -71,7 +72,8 @@ class Layers:
             stacked = stacked.unionByName(part, allowMissingColumns=True)
         path = f"{self.folder}/lookups"
         stacked.write.mode("overwrite").partitionBy("lookup").parquet(path)
-        return self.spark.read.parquet(path)
+        # Without rows the folder holds no file to take a schema from.
+        return self.spark.read.schema(stacked.schema).parquet(path)
 
     @cached_property
     def lookup_rows(self) -> dict[str, int]:
@@ -119,3 +121,7 @@ class Layers:
             "product": self.product,
             "order_priority": self.order_priority,
         }
+
+
+def sales_layers(spark: SparkSession, data_dir: str) -> Layers:
+    return Layers(spark, read_raw_sales(spark, data_dir))

@@ -7,14 +7,15 @@ test runs; a failing test fails the run but rolls nothing back.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import quality
-from ..operators.analytics import REPORT_SQL
+from ..operators.analytics import PRICED_ORDERS, REPORT_VIEWS
 from ..operators.dedup import earliest_orders
 from ..operators.normalize import fact_orders
 from ..schemas import NORMALIZED_CONTRACTS, RAW_COLUMNS
@@ -25,7 +26,7 @@ from .layers import LOOKUP_BUILDERS
 from .loads import _suffix, load_landing_lines
 
 CLEAN_TABLE = "raw_sales_data_clean"
-VIEW_NAMES = list(REPORT_SQL)
+VIEW_NAMES = list(REPORT_VIEWS)
 
 
 class DataTestsFailed(Exception):
@@ -78,25 +79,44 @@ class BuildResult:
             raise DataTestsFailed(self.report, self.failed)
 
 
-def build_models(warehouse: Warehouse) -> WarehouseLayers:
-    """Rebuild the clean, lookup and fact tables from the raw table and publish the views.
+def publish_reports(warehouse: Warehouse, names: Iterable[str] = VIEW_NAMES) -> None:
+    """Publish report views, and the view of priced orders that they read."""
+    tables = {name: warehouse.name("normalized", name) for name in ("orders", "product", "country", "region")}
+    warehouse.publish_view("analytics", "priced_orders", PRICED_ORDERS.format(**tables))
+    for name in names:
+        sql = REPORT_VIEWS[name].format(priced=warehouse.name("analytics", "priced_orders"), **tables)
+        warehouse.publish_view("analytics", name, sql)
+
+
+def build_tables(warehouse: Warehouse, lookups: Iterable[str] = tuple(LOOKUP_BUILDERS)) -> None:
+    """Rebuild the clean table, lookups and fact table from the raw table.
 
-    Every normalized table is checked against its contract before it is
-    published; a table that fails is refused.
+    Each normalized table is checked against its contract as stored, before it
+    is published; a table that fails is refused.
     """
-    raw = warehouse.raw().select(*RAW_COLUMNS)
-    clean = warehouse.replace(earliest_orders(raw), "raw", CLEAN_TABLE)
-    for name, builder in LOOKUP_BUILDERS.items():
-        table = quality.require_contract(name, builder(clean), NORMALIZED_CONTRACTS[name])
-        warehouse.replace(table, "normalized", name)
-    orders = quality.require_contract("orders", fact_orders(clean), NORMALIZED_CONTRACTS["orders"])
-    warehouse.replace(orders, "normalized", "orders")
-    names = {n: warehouse.name("normalized", n) for n in ["orders", "product", "country", "region"]}
-    for view, sql in REPORT_SQL.items():
-        warehouse.publish_view("analytics", view, sql.format(**names))
+    clean = warehouse.replace(earliest_orders(warehouse.raw().select(*RAW_COLUMNS)), "raw", CLEAN_TABLE)
+    builders = {name: LOOKUP_BUILDERS[name] for name in lookups} | {"orders": fact_orders}
+    for name, builder in builders.items():
+        contract = partial(quality.require_contract, name, contract=NORMALIZED_CONTRACTS[name])
+        warehouse.replace(builder(clean), "normalized", name, check=contract)
+
+
+def build_models(warehouse: Warehouse) -> WarehouseLayers:
+    """Rebuild all tables and publish all views."""
+    build_tables(warehouse)
+    publish_reports(warehouse)
     return WarehouseLayers(warehouse)
 
 
+def published_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One report, published as a view over freshly built tables and read from it."""
+    warehouse = Warehouse(spark, suffix=_suffix())
+    warehouse.declare_raw_source(table_path(data_dir, "sales_records"))
+    build_tables(warehouse, ("region", "country", "product") if name == "performance_by_region" else ("product",))
+    publish_reports(warehouse, [name])
+    return warehouse.table("analytics", name)
+
+
 def relation_counts(warehouse: Warehouse) -> DataFrame:
     """(layer, relation, row_count) of the six tables and five views, in one job."""
     relations = [("raw", CLEAN_TABLE)] + [("normalized", n) for n in [*LOOKUP_BUILDERS, "orders"]] + [

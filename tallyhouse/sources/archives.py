@@ -4,14 +4,16 @@ Spark has no zip codec and an archive cannot be split, so archives are
 spread over tasks (one archive is read by one task) and a ``mapInPandas``
 step opens each one and emits its CSV member lines in bounded batches.  All
 parsing and typing after that is the same JVM-side code as for plain landing
-text.  An archive that cannot be opened or read to the end yields no lines
-and one entry naming it and the error.
+text.  An archive that cannot be opened yields no lines and one entry naming it
+and the error; so does a member that cannot be unpacked.  A line that is not
+valid UTF-8 is rejected by itself.
 """
 
 from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -24,51 +26,80 @@ from . import landing
 
 ship_by_value(__name__)
 
-MEMBER_LINE_SCHEMA = "path string, member string, line_no long, line string, error string"
+MEMBER_LINE_SCHEMA = "path string, member string, line_no long, line string, valid boolean, error string"
+COLUMNS = ["path", "member", "line_no", "line", "valid", "error"]
 
-# Lines per emitted batch, so that a large archive never becomes one huge
-# Arrow batch.
+# An emitted batch ends at this many lines or characters, so that a large
+# archive never becomes one huge Arrow batch.
 LINES_PER_BATCH = 50_000
-
-
-def _archive_lines(path: str, content: bytes) -> list[tuple[str, int, str]]:
-    """(member, line_no, line) of every '*.csv' member; raises when the archive is unreadable."""
-    out: list[tuple[str, int, str]] = []
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        for info in archive.infolist():
-            if info.is_dir() or not info.filename.lower().endswith(".csv"):
-                continue
+CHARS_PER_BATCH = 16_000_000
+
+#: What opening a damaged archive or unpacking a damaged member can raise.
+DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, RuntimeError, NotImplementedError)
+
+
+def _text(raw: bytes) -> tuple[str, bool]:
+    """A line without its newline, and whether it is valid UTF-8; bytes that are not are replaced."""
+    raw = raw.removesuffix(b"\n")
+    try:
+        return raw.decode("utf-8"), True
+    except UnicodeDecodeError:
+        return raw.decode("utf-8", "replace"), False
+
+
+def _archive_lines(path: str, content: bytes) -> Iterator[tuple]:
+    """One row per line of the '*.csv' members; one row with an error per damaged member or archive.
+
+    An empty member has one row without a line.
+
+    A member is first unpacked to its end, a block at a time, so that a damaged
+    one gives no lines at all and the others all of theirs.
+    """
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+    except DAMAGE as exc:
+        yield path, None, None, None, None, f"{type(exc).__name__}: {exc}"
+        return
+    for info in archive.infolist():
+        if info.is_dir() or not info.filename.lower().endswith(".csv"):
+            continue
+        try:
             with archive.open(info) as member:
-                for number, raw in enumerate(member, start=1):
-                    text = raw.decode("utf-8")
-                    if text.endswith("\n"):
-                        text = text[:-1]
-                    out.append((info.filename, number, text))
-    return out
+                while member.read(1 << 20):
+                    pass
+        except DAMAGE as exc:
+            yield path, info.filename, None, None, None, f"{type(exc).__name__}: {exc}"
+            continue
+        if info.file_size == 0:
+            yield path, info.filename, None, None, None, None
+        with archive.open(info) as member:
+            for number, raw in enumerate(member, start=1):
+                yield path, info.filename, number, *_text(raw), None
 
 
 def _explode_archives(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = ["path", "member", "line_no", "line", "error"]
+    pending: list[tuple] = []
+    chars = 0
     for batch in batches:
-        pending: list[tuple] = []
         for path, content in zip(batch["path"], batch["content"]):
-            try:
-                lines = _archive_lines(path, bytes(content))
-            except (zipfile.BadZipFile, EOFError, OSError, UnicodeDecodeError, ValueError, RuntimeError) as exc:
-                pending.append((path, None, None, None, f"{type(exc).__name__}: {exc}"))
-                continue
-            for member, number, text in lines:
-                pending.append((path, member, number, text, None))
-                if len(pending) >= LINES_PER_BATCH:
-                    yield pd.DataFrame(pending, columns=columns)
-                    pending = []
-        if pending:
-            yield pd.DataFrame(pending, columns=columns)
+            for row in _archive_lines(path, bytes(content)):
+                pending.append(row)
+                chars += len(row[3] or "")
+                if len(pending) >= LINES_PER_BATCH or chars >= CHARS_PER_BATCH:
+                    yield pd.DataFrame(pending, columns=COLUMNS)
+                    pending, chars = [], 0
+    if pending:
+        yield pd.DataFrame(pending, columns=COLUMNS)
 
 
 def archive_member_lines(archives: DataFrame) -> DataFrame:
-    """Every line of every CSV member (and one error row per unreadable archive)."""
-    return archives.select("path", "content").mapInPandas(_explode_archives, MEMBER_LINE_SCHEMA)
+    """Every line of every CSV member, and one error row per unreadable archive or member.
+
+    Archives are dealt out to all cores, as many small ones can lie in one input split.
+    """
+    tasks = archives.sparkSession.sparkContext.defaultParallelism
+    spread = archives.select("path", "content").repartition(tasks, "path")
+    return spread.mapInPandas(_explode_archives, MEMBER_LINE_SCHEMA)
 
 
 def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,14 +113,15 @@ def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unreadable_archives(member_lines: DataFrame) -> DataFrame:
-    """Archives that could not be opened: path and error."""
-    return member_lines.where(F.col("error").isNotNull()).select("path", "error")
+    """Archives that could not be opened, and members that could not be unpacked: path and error."""
+    named = F.concat_ws(": ", "member", "error")
+    return member_lines.where(F.col("error").isNotNull()).select("path", named.alias("error"))
 
 
 def _member_records(member_lines: DataFrame) -> DataFrame:
     """Member lines after each member's header line, in the landing line layout."""
     return member_lines.where(F.col("error").isNull() & (F.col("line_no") > 1)).select(
-        "path", "member", "line_no", "line"
+        "path", "member", "line_no", "line", "valid"
     )
 
 
@@ -100,8 +132,36 @@ def read_zipped_csv(member_lines: DataFrame) -> DataFrame:
 
 
 def typed_member_lines(member_lines: DataFrame) -> DataFrame:
-    """Member data lines typed, with reject reasons."""
-    return landing.type_fields(landing.data_records(_member_records(member_lines)))
+    """Member data lines typed, with reject reasons.
+
+    Only a member's first line is its header; header lines that come again are
+    data and fail typing.  Lines with invalid bytes have the reason ``encoding``.
+    """
+    lines = landing.with_text(_member_records(member_lines)).where(F.col("text") != "")
+    reason = F.when(F.col("valid"), F.col("reject_reason")).otherwise(F.lit("encoding"))
+    return landing.type_fields(landing.bind_positional(lines)).withColumn("reject_reason", reason)
 
 
 ARCHIVE_KEYS = ["path", "member", "line_no"]
+
+
+def audit_archives(member_lines: DataFrame) -> DataFrame:
+    """Per archive and member: lines, header, blank, accepted and rejected lines, and whether it was unreadable.
+
+    An archive that cannot be opened has one row without a member.
+    """
+    text = landing.with_text(member_lines)
+    header = F.col("line_no") == 1
+    blank = ~header & (F.col("text") == "")
+    flagged = text.select("path", "member", "text", "valid", "line_no", F.col("error").isNotNull().alias("unreadable"), header.alias("header"), blank.alias("blank"))
+    typed = landing.type_fields(landing.bind_positional(flagged))
+    data = F.col("line_no").isNotNull() & ~F.col("header") & ~F.col("blank")
+    good = F.col("valid") & F.col("reject_reason").isNull()
+    return typed.groupBy("path", "member").agg(
+        F.bool_or("unreadable").alias("unreadable"),
+        F.count("line_no").alias("lines"),
+        F.count_if("header").alias("header_lines"),
+        F.count_if("blank").alias("blank_lines"),
+        F.count_if(data & good).alias("accepted"),
+        F.count_if(data & ~good).alias("rejected"),
+    )

@@ -13,6 +13,8 @@ rows and are recomputed on every read.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,11 +75,19 @@ class Warehouse:
             self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
             self._point(layer, table, path, schema)
 
-    def replace(self, df: DataFrame, layer: str, table: str) -> DataFrame:
-        """Fully rebuild a table with the DataFrame's rows (never appends)."""
+    def replace(
+        self, df: DataFrame, layer: str, table: str, check: Callable[[DataFrame], object] | None = None
+    ) -> DataFrame:
+        """Fully rebuild a table with the DataFrame's rows (never appends).
+
+        ``check`` sees the stored rows before the table shows them; if it
+        raises, readers keep the former rows.
+        """
         self.ensure_layer(layer)
         path = self._version_path(layer, table)
         df.write.mode("overwrite").parquet(path)
+        if check is not None:
+            check(self.spark.read.schema(df.schema).parquet(path))
         self._point(layer, table, path, df.schema)
         return self.table(layer, table)
 

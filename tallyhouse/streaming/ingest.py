@@ -27,6 +27,15 @@ LANDING_LINE_SCHEMA = T.StructType(
     ]
 )
 
+ARCHIVE_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("modificationTime", T.TimestampType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
 ship_by_value(__name__)
 
 
@@ -77,7 +86,7 @@ def start_reject_counts(lines: DataFrame, counts_table: str, checkpoint: str, av
 
 def archive_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Zip files arriving in a folder, each taken exactly once, oldest first."""
-    reader = spark.readStream.format("binaryFile").option("pathGlobFilter", "*.zip").option("recursiveFileLookup", True)
+    reader = spark.readStream.format("binaryFile").schema(ARCHIVE_FILE_SCHEMA).option("pathGlobFilter", "*.zip").option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(folder)

@@ -90,3 +90,32 @@ def test_landing_folder_lines_are_numbered_per_file(spark, tmp_path):
     lines = landing.read_landing_text(spark, str(tmp_path))
     got = sorted((r["source_file"].rsplit("/", 1)[-1], r["line_no"], r["line"]) for r in lines.collect())
     assert got == [("a.csv", 1, "a,b\r"), ("a.csv", 2, "c,d\r"), ("a.csv", 3, "\r"), ("a.csv", 4, "e"), ("b.csv", 1, "x,y")]
+
+
+def _damaged(data: bytes, member: bytes) -> bytes:
+    """The archive with one byte of a member's packed data changed (damage made up for the test)."""
+    at = data.index(member) + len(member) + 12
+    return data[:at] + bytes([data[at] ^ 0xFF]) + data[at + 1 :]
+
+
+def test_damage_costs_only_what_is_damaged(spark):
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as packed:
+        packed.writestr("bad.csv", "header\n" + "\n".join(GOLDEN_LINES * 20))
+        packed.writestr("good.csv", "header\n" + "\n".join(GOLDEN_LINES[:2]) + "\n")
+    latin = ("header\n" + GOLDEN_LINES[0] + "\n").encode() + b"Europe,Espa\xf1a\n" + b"Region,Country,Item Type,a,b,c\n\n"
+    archives_made = {"a.zip": _damaged(buffer.getvalue(), b"bad.csv"), "b.zip": _zip({"x.csv": latin, "empty.csv": ""}), "c.zip": b""}
+    rows = spark.createDataFrame([(path, bytearray(data)) for path, data in archives_made.items()], "path string, content binary")
+    lines = archives.archive_member_lines(rows)
+    typed = archives.typed_member_lines(lines)
+    found = sorted((r["path"], r["line_no"], r["reject_reason"]) for r in typed.collect())
+    assert found == [("a.zip", 2, None), ("a.zip", 3, None), ("b.zip", 2, None), ("b.zip", 3, "encoding"), ("b.zip", 4, "order_date")]
+    assert sorted(r["path"] for r in archives.unreadable_archives(lines).collect()) == ["a.zip", "c.zip"]
+    audit = {(r["path"], r["member"]): tuple(r)[2:] for r in archives.audit_archives(lines).collect()}
+    assert audit == {
+        ("a.zip", "bad.csv"): (True, 0, 0, 0, 0, 0),
+        ("a.zip", "good.csv"): (False, 3, 1, 0, 2, 0),
+        ("b.zip", "x.csv"): (False, 5, 1, 1, 1, 2),
+        ("b.zip", "empty.csv"): (False, 0, 0, 0, 0, 0),
+        ("c.zip", None): (True, 0, 0, 0, 0, 0),
+    }

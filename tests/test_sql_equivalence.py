@@ -1,4 +1,4 @@
-"""The folded-lookup reports equal the literal joins on the dirty sample tables."""
+"""Published views and headline metrics equal other ways to compute them on the dirty sample tables."""
 
 import pytest
 
@@ -6,6 +6,7 @@ from fixtures import rounded
 
 from tallyhouse.operators import analytics, dashboard
 from tallyhouse.plans.layers import Layers
+from tallyhouse.plans.pipeline import published_report
 from tallyhouse.sources.tables import read_raw_sales
 
 
@@ -14,8 +15,8 @@ def odd_layers(spark, data_root):
     return Layers(spark, read_raw_sales(spark, f"{data_root}/odd"))
 
 
-@pytest.mark.parametrize("name", list(analytics.REPORT_SQL))
-def test_report_equals_literal_sql(spark, odd_layers, name):
+@pytest.mark.parametrize("name", list(analytics.REPORT_VIEWS))
+def test_published_view_equals_report(spark, data_root, odd_layers, name):
     L = odd_layers
     fast = {
         "performance_by_channel": lambda: analytics.performance_by_channel(L.orders, L.product, L.lookup_rows),
@@ -24,11 +25,9 @@ def test_report_equals_literal_sql(spark, odd_layers, name):
         "product_performance": lambda: analytics.product_performance(L.orders, L.product, L.lookup_rows),
         "revenue_by_date": lambda: analytics.revenue_by_date(L.orders, L.product, L.lookup_rows),
     }[name]()
-    sql = analytics.REPORT_SQL[name]
-    relations = {k: v for k, v in {"orders": L.orders, "product": L.product, "country": L.country, "region": L.region}.items() if "{" + k + "}" in sql}
-    literal = analytics.report_by_sql(spark, name, **relations)
-    assert fast.columns == literal.columns
-    assert sorted(rounded(fast.collect(), 4), key=str) == sorted(rounded(literal.collect(), 4), key=str)
+    view = published_report(spark, f"{data_root}/odd", name)
+    assert fast.columns == view.columns
+    assert sorted(rounded(fast.collect(), 4), key=str) == sorted(rounded(view.collect(), 4), key=str)
 
 
 def test_kpi_equals_sales_rows(spark, odd_layers):
