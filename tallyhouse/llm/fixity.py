@@ -15,8 +15,8 @@ from tallyhouse.llm.storage import stored
 
 #: Bytes of an archive under one leaf node, children per node, and levels above the leaves.
 LEAF_BYTES = 1 << 22
-CHILDREN = 16
-LEVELS = 6
+CHILDREN = 64
+LEVELS = 4
 
 
 def record_hashes(records: DataFrame) -> DataFrame:
@@ -35,14 +35,18 @@ def _leaf() -> Column:
 
 
 def _tree(hashes: DataFrame) -> list[DataFrame]:
-    """(archive, node, digest) per level, leaves first.  A node hashes its children in order."""
+    """(archive, node, digest) per level, leaves first.  A node hashes its children in order.
+
+    Each level is stored, so that the next ones and the comparison read it
+    instead of hashing all below it again.
+    """
     children = F.transform(F.array_sort(F.collect_list(F.struct("place", "digest"))), lambda child: F.concat_ws(":", child["place"].cast("string"), child["digest"]))
     digest = F.sha2(F.array_join(children, ","), 256).alias("digest")
     leaves = hashes.select("archive", _leaf().alias("node"), F.col("offset").alias("place"), "digest")
     levels = [stored(leaves.groupBy("archive", "node").agg(digest), "hash-tree")]
     for _ in range(LEVELS):
         below = levels[-1].select("archive", F.floor(F.col("node") / CHILDREN).alias("node"), F.col("node").alias("place"), "digest")
-        levels.append(below.groupBy("archive", "node").agg(digest))
+        levels.append(stored(below.groupBy("archive", "node").agg(digest), "hash-tree"))
     return levels
 
 
@@ -82,8 +86,7 @@ def damaged_records(records: DataFrame, replica: DataFrame) -> DataFrame:
     for level in range(LEVELS - 1, -1, -1):
         above = F.floor(F.col("node") / CHILDREN)
         below = [_under(tree[level], above, branches) for tree in trees]
-        branches = _unequal(*below, ["archive", "node"])
-    branches = stored(branches, "differing-branches")
+        branches = stored(_unequal(*below, ["archive", "node"]), "differing-branches")
     damaged = _unequal(*(_under(side, _leaf(), branches) for side in hashes), ["archive", "offset"])
     state = F.when(F.col("found").isNull(), "missing").when(F.col("expected").isNull(), "extra").otherwise("changed")
     return damaged.select("archive", "offset", state.alias("state"), "expected", "found")
