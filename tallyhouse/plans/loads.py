@@ -128,6 +128,16 @@ def load_zipped_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.accepted.select(*RAW_COLUMNS, F.col("source_file").alias("path"), "member", "line_no")
 
 
+def load_audit_by_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line counts per member of all delivered archives, with damaged archives and members marked."""
+    own, partners = (read_table(spark, data_dir, name).select("path", "content") for name in ("landing_archives", "partner_archives"))
+    return archives.audit_archives(archives.archive_member_lines(own.unionByName(partners)))
+
+
+def duplicate_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.duplicate_load_files(_lines(spark, data_dir))
+
+
 def _suffix() -> str:
     from ..storage import new_version
 

@@ -160,3 +160,22 @@ def load_audit_by_file(lines: DataFrame) -> DataFrame:
         F.count_if(F.col("data") & F.col("reject_reason").isNull()).alias("accepted"),
         F.count_if(F.col("data") & F.col("reject_reason").isNotNull()).alias("rejected"),
     )
+
+
+def duplicate_load_files(lines: DataFrame) -> DataFrame:
+    """Files with lines delivered more than once, and how often the whole file came.
+
+    Lines are the same when file, number and text are equal.  Counting equal
+    lines first keeps a file that was delivered many times from reaching one task.
+    """
+    times = lines.groupBy("source_file", "line_no", "line").agg(F.count(F.lit(1)).alias("times"))
+    return (
+        times.groupBy("source_file")
+        .agg(
+            F.count(F.lit(1)).alias("distinct_lines"),
+            F.count_if(F.col("times") > 1).alias("repeated_lines"),
+            (F.sum("times") - F.count(F.lit(1))).alias("surplus_rows"),
+            F.min("times").alias("full_deliveries"),
+        )
+        .where("repeated_lines > 0")
+    )

@@ -119,3 +119,9 @@ def test_damage_costs_only_what_is_damaged(spark):
         ("b.zip", "empty.csv"): (False, 0, 0, 0, 0, 0),
         ("c.zip", None): (True, 0, 0, 0, 0, 0),
     }
+
+
+def test_files_delivered_again_are_reported(spark):
+    whole, part, once = (lines_frame(spark, GOLDEN_LINES[:3], name) for name in ("whole.csv", "part.csv", "once.csv"))
+    lines = whole.unionByName(whole).unionByName(part).unionByName(part.where("line_no = 2")).unionByName(once)
+    assert sorted(map(tuple, landing.duplicate_load_files(lines).collect())) == [("part.csv", 3, 1, 1, 1), ("whole.csv", 3, 3, 3, 2)]
