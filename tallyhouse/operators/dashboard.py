@@ -211,3 +211,28 @@ def revenue_trend_by_region(
     return placed.groupBy("region", F.trunc("order_date", "month").alias("month")).agg(
         F.sum("revenue").alias("total_revenue"), F.sum("profit").alias("total_profit")
     )
+
+
+def dashboard_cube(measures: DataFrame) -> DataFrame:
+    """Headline metrics per month, country and item type, with all subtotals and the grand total.
+
+    ``levels`` names the columns a row is grouped by; the others are NULL.  The
+    rows are summed at the finest level first, so only those sums are
+    multiplied for the subtotals.  Without sales rows the cube is empty.
+    """
+    names = ["month", "country", "item_type"]
+    finest = measures.groupBy(
+        F.trunc("order_date", "month").alias("month"), "country", F.col("product_id").alias("item_type")
+    ).agg(F.sum("revenue").alias("revenue"), F.count("source_order_id").alias("orders"))
+    return (
+        finest.cube(*names)
+        .agg(
+            F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in names)).alias("levels"),
+            F.sum("revenue").alias("total_revenue"),
+            F.sum("orders").alias("order_count"),
+        )
+        .select(
+            "levels", *names, "total_revenue", "order_count",
+            F.try_divide(F.col("total_revenue"), F.col("order_count").cast("double")).alias("avg_order_value"),
+        )
+    )

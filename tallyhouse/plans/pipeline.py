@@ -163,6 +163,40 @@ def rebuild_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild_and_test(warehouse).counts
 
 
+GENERAL_TESTS = ["not_null", "unique", "accepted_values", "expression", "not_empty", "relationship", "unique_combination", "equality"]
+
+
+def failed_tests(report: DataFrame) -> DataFrame:
+    """(test, relation, target) of each failed test; the target is the tested column.
+
+    Business rules span several relations, so theirs are NULL.
+    """
+    general = F.col("test").isin(GENERAL_TESTS)
+    column = F.when(F.col("target") != "", F.substring_index("target", " ", 1))
+    return report.where(~F.col("passed")).select("test", F.when(general, F.col("relation")).alias("relation"), F.when(general, column).alias("target"))
+
+
+def run_tested_rebuild(warehouse: Warehouse) -> BuildResult:
+    """Rebuild, publish and test every layer; raises ``DataTestsFailed`` if any test fails.
+
+    Tables, views and the stored test outcome stay as published.
+    """
+    result = rebuild_and_test(warehouse)
+    result.raise_for_failures()
+    return result
+
+
+def tested_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tests that end a tested rebuild of the delivered raw table with an error; no rows if it succeeds."""
+    warehouse = Warehouse(spark, suffix=_suffix())
+    warehouse.declare_raw_source(table_path(data_dir, "sales_records"))
+    try:
+        report = run_tested_rebuild(warehouse).report
+    except DataTestsFailed as failure:
+        report = failure.report
+    return failed_tests(report)
+
+
 def full_refresh_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landing lines into a fresh raw table, then rebuild and test every layer."""
     warehouse = Warehouse(spark, suffix=_suffix())
