@@ -13,7 +13,7 @@ and header lines (starting ``Region,Country,``) yield nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.csv import is_blank, is_header, parsed_fields, split_raw, strip_carriage_return, unquote_field
@@ -27,21 +27,26 @@ LINE_COLUMNS = ["source_file", "line_no"]
 def read_landing_text(spark: SparkSession, folder: str) -> DataFrame:
     """Physical lines of every file below a landing folder, numbered from 1 per file.
 
-    Each file is read whole by one task (``wholetext``), so line numbers are
-    exact; landing files are individually small and many, which spreads them
-    over tasks.
+    Large files are read in blocks by several tasks.  A first pass counts each
+    block's lines; a line's number is its place in its block after the lines of
+    the blocks before.  Only a newline ends a line, so carriage returns stay.
     """
-    files = spark.read.option("recursiveFileLookup", True).text(folder, wholetext=True)
-    split = files.select(
-        F.input_file_name().alias("source_file"), F.split(F.col("value"), "\n", -1).alias("lines")
+    text = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder)
+    lines = text.select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
     )
-    lines = split.select(
-        "source_file", F.size("lines").alias("n"), F.posexplode("lines").alias("pos", "line")
+    before = Window.partitionBy("source_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        lines.groupBy("source_file", "block")
+        .agg(F.min("place").alias("first_place"), F.count(F.lit(1)).alias("lines"))
+        .withColumn("lines_before", F.coalesce(F.sum("lines").over(before), F.lit(0)))
+        .drop("lines")
     )
-    # A file ending with a newline yields one empty string after it: not a line.
-    trailing = (F.col("pos") == F.col("n") - 1) & (F.col("line") == "")
-    return lines.where(~trailing).select(
-        "source_file", (F.col("pos") + 1).cast("long").alias("line_no"), "line"
+    return lines.join(blocks, ["source_file", "block"]).select(
+        "source_file", (F.col("lines_before") + F.col("place") - F.col("first_place") + 1).alias("line_no"), "line"
     )
 
 

@@ -125,3 +125,19 @@ def test_files_delivered_again_are_reported(spark):
     whole, part, once = (lines_frame(spark, GOLDEN_LINES[:3], name) for name in ("whole.csv", "part.csv", "once.csv"))
     lines = whole.unionByName(whole).unionByName(part).unionByName(part.where("line_no = 2")).unionByName(once)
     assert sorted(map(tuple, landing.duplicate_load_files(lines).collect())) == [("part.csv", 3, 1, 1, 1), ("whole.csv", 3, 3, 3, 2)]
+
+
+def test_line_numbers_of_files_read_in_blocks(spark, tmp_path):
+    texts = {"long.csv": [f"{i},{'é' * (i % 50)}" + "\r" * (i % 2) for i in range(3000)], "short.csv": ["a", "", "b"], "empty.csv": []}
+    for name, lines in texts.items():
+        (tmp_path / name).write_bytes("\n".join(lines).encode() + (b"\n" if name == "long.csv" else b""))
+    setting = "spark.sql.files.maxPartitionBytes"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "10000")
+    try:
+        read = landing.read_landing_text(spark, str(tmp_path))
+        assert spark.read.text(str(tmp_path / "long.csv")).rdd.getNumPartitions() > 5
+        got = sorted((r["source_file"].rsplit("/", 1)[1], r["line_no"], r["line"]) for r in read.collect())
+    finally:
+        spark.conf.set(setting, usual)
+    assert got == sorted((name, i + 1, line) for name, lines in texts.items() for i, line in enumerate(lines))
