@@ -5,7 +5,9 @@ bound; beyond the bound the join is a plain shuffle join, and adaptive
 execution splits any skewed key partitions (the fact side has only a few
 distinct item types or countries, so a shuffle join on them is skewed by
 nature).  The bound comes from the session setting
-``tallyhouse.lookup.maxBroadcastRows`` and defaults to one million rows.
+``tallyhouse.lookup.maxBroadcastRows`` and defaults to 100,000 rows.
+Loaded texts have at most 255 characters, which keeps such a lookup within tens
+of megabytes.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS_SETTING = "tallyhouse.lookup.maxBroadcastRows"
-DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+DEFAULT_MAX_BROADCAST_ROWS = 100_000
 
 
 def max_broadcast_rows(df: DataFrame) -> int:
