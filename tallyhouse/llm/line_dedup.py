@@ -1,22 +1,27 @@
 """Removal of passages that an earlier document already holds.
 
-Texts are cut into lines, long text lines also after each sentence, and every
-three neighbouring lines form a window.  Windows found more than once in the
-whole corpus are repeats; all but their first occurrence (by document id, then
-position) are removed, and overlapping removed windows merge.
+Texts are cut into lines, and long text lines further at certain words, so that
+a passage is cut alike wherever it stands in a line.  Every three neighbouring
+lines form a window.  Windows found more than once in the whole corpus are
+repeats; all but their first occurrence (by document id, then position) go.
+Overlapping and adjoining windows merge to passages, and short passages,
+such as common turns of phrase, stay.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.text import text_key, with_text
+from tallyhouse.llm.storage import stored
+from tallyhouse.llm.text import text_key, with_computed, with_text
 from tallyhouse.sources.tables import read_table
 
-LINE_END = r"(?<=\n)(?!\n)|(?<=[.!?] )"
+#: Besides line breaks, a line ends after a word with a punctuation mark or an n at its end: about every fifth word.
+LINE_END = r"(?<=\n)(?!\n)|(?<=[.!?,;:n] )"
 WINDOW_LINES = 3
-MIN_WINDOW_CHARS = 80
+MIN_WINDOW_CHARS = 40
+MIN_PASSAGE_CHARS = 160
 
 
 def _lines(text):
@@ -38,27 +43,34 @@ def _windows(docs: DataFrame) -> DataFrame:
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """Per document with repeats: the first lines of its windows that occur earlier in the corpus."""
     windows = _windows(docs)
+    found = windows.groupBy("window").agg(F.count("*").alias("places")).where("places > 1")
+    repeated = stored(windows.join(found, "window", "left_semi"), "repeated-windows")
     place = F.struct("doc_id", "text_key", "start")
-    repeated = (
-        windows.groupBy("window")
-        .agg(F.count("*").alias("places"), F.min(place).alias("first"))
-        .where("places > 1")
-        .select("window", "first")
-    )
+    first = repeated.groupBy("window").agg(F.min(place).alias("first"))
     return (
-        windows.join(repeated, "window")
+        repeated.join(first, "window")
         .where(~place.eqNullSafe(F.col("first")))
         .groupBy("doc_id", "text_key")
-        .agg(F.collect_set("start").alias("starts"))
+        .agg(F.array_sort(F.collect_set("start")).alias("starts"))
     )
 
 
+def _passages(starts: Column, lines: Column) -> Column:
+    """The first line of each merged run of windows, and the line after it; short runs are left out."""
+    follows = lambda at: F.get(starts, at) + WINDOW_LINES
+    firsts = F.filter(starts, lambda start, at: F.coalesce(follows(at - 1) < start, F.lit(True)))
+    lasts = F.filter(starts, lambda start, at: F.coalesce(start + WINDOW_LINES < F.get(starts, at + 1), F.lit(True)))
+    runs = F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("first"), (last + WINDOW_LINES).alias("after")))
+    length = lambda run: F.length(F.array_join(F.slice(lines, run["first"] + 1, run["after"] - run["first"]), ""))
+    return F.filter(runs, lambda run: length(run) >= MIN_PASSAGE_CHARS)
+
+
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents without passages that occur earlier in the corpus.
 
     All columns stay; ``n_chars``, where present, follows the new text.  A text
     that an earlier one holds completely becomes empty.  NULL and empty texts,
-    and texts under 80 characters, stay as they are.  A NULL id sorts first;
+    and passages under 160 characters, stay as they are.  A NULL id sorts first;
     rows that repeat both id and text are one document and stay alike.
     """
     repeats = repeated_windows(docs.select("doc_id", "text")).select(
@@ -70,9 +82,11 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         F.col("doc.doc_id").eqNullSafe(F.col("_id")) & (text_key(F.col("doc.text")) == F.col("_key")),
         "left",
     )
-    covered = lambda line, at: F.exists("starts", lambda start: (at >= start) & (at < start + WINDOW_LINES))
-    text = F.when(F.col("starts").isNull(), F.col("doc.text")).otherwise(
-        F.array_join(F.filter(_lines(F.col("doc.text")), lambda line, at: ~covered(line, at)), "")
+    joined = with_computed(joined, lines=F.when(F.col("starts").isNotNull(), _lines(F.col("doc.text"))))
+    joined = with_computed(joined, passages=_passages(F.col("starts"), F.col("lines")))
+    covered = lambda at: F.exists("passages", lambda run: (at >= run["first"]) & (at < run["after"]))
+    text = F.when(F.coalesce(F.size("passages"), F.lit(0)) <= 0, F.col("doc.text")).otherwise(
+        F.array_join(F.filter("lines", lambda line, at: ~covered(at)), "")
     )
     return with_text(joined, docs, text)
 

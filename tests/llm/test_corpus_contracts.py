@@ -94,6 +94,17 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
     assert [found[at]["text"] for at in range(3, 8)] == [None, "", "Short.", "Short.", ""]
 
 
+def test_passages_within_a_sentence_go_and_short_phrases_stay(spark):
+    plain = lambda seed, sentences: prose(seed, sentences).replace(".", "").lower()
+    passage, phrase = plain(7, 12), "in the end none of them had seen an open question then"
+    texts = [f"{plain(at, 6)} {phrase} {plain(at + 50, 6)}" for at in range(20, 26)]
+    texts = [text.replace(phrase, passage) if at < 2 else text for at, text in enumerate(texts)]
+    found = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(table(spark, texts)).collect()}
+    assert found[0] == texts[0] and [found[at] for at in range(2, 6)] == texts[2:]
+    middle = " ".join(passage.split()[12:-12])
+    assert middle in texts[1] and middle not in found[1]
+
+
 def test_common_lines_of_a_host_are_removed(spark):
     menu = "Home About Contact Imprint"
     texts = [prose(at) + "\n" + menu for at in range(30)] + ["\n".join([menu] * 9)] + [prose(500)] * 40
