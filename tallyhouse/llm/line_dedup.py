@@ -29,14 +29,17 @@ def _lines(text):
 
 
 def _windows(docs: DataFrame) -> DataFrame:
-    """One row per window: its document, first line and hash.  Shorter texts are one window."""
+    """One row per window: its hash, first line and document.  Shorter texts are one window.
+
+    What neighbouring rows have in common comes last, which makes them compress better in shuffles.
+    """
     lines = [F.trim(F.get("lines", F.col("start") + k), F.lit(" \t\r\n")) for k in range(WINDOW_LINES)]
     return (
         docs.where(F.length("text") >= MIN_WINDOW_CHARS)
         .select("doc_id", text_key(F.col("text")).alias("text_key"), _lines(F.col("text")).alias("lines"))
         .select("*", F.explode(F.sequence(F.lit(0), F.greatest(F.size("lines") - WINDOW_LINES, F.lit(0)))).alias("start"))
         .where(sum((F.coalesce(F.length(F.get("lines", F.col("start") + k)), F.lit(0)) for k in range(WINDOW_LINES)), F.lit(0)) >= MIN_WINDOW_CHARS)
-        .select("doc_id", "text_key", "start", F.xxhash64(*lines).alias("window"))
+        .select(F.xxhash64(*lines).alias("window"), "start", "text_key", "doc_id")
     )
 
 
