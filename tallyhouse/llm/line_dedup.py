@@ -5,7 +5,8 @@ a passage is cut alike wherever it stands in a line.  Every three neighbouring
 lines form a window.  Windows found more than once in the whole corpus are
 repeats; all but their first occurrence (by document id, then position) go.
 Overlapping and adjoining windows merge to passages, and short passages,
-such as common turns of phrase, stay.
+such as common turns of phrase, stay.  Windows themselves can be of any length,
+as lists, menus and code have short lines.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from tallyhouse.sources.tables import read_table
 #: Besides line breaks, a line ends after a word with a punctuation mark or an n at its end: about every fifth word.
 LINE_END = r"(?<=\n)(?!\n)|(?<=[.!?,;:n] )"
 WINDOW_LINES = 3
-MIN_WINDOW_CHARS = 40
 MIN_PASSAGE_CHARS = 160
+#: Windows are first counted by this many bits of their hash, which takes less room than all 64.
+COUNTED_BITS = 40
 
 
 def _lines(text):
@@ -35,19 +37,22 @@ def _windows(docs: DataFrame) -> DataFrame:
     """
     lines = [F.trim(F.get("lines", F.col("start") + k), F.lit(" \t\r\n")) for k in range(WINDOW_LINES)]
     return (
-        docs.where(F.length("text") >= MIN_WINDOW_CHARS)
+        docs.where("text != ''")
         .select("doc_id", text_key(F.col("text")).alias("text_key"), _lines(F.col("text")).alias("lines"))
         .select("*", F.explode(F.sequence(F.lit(0), F.greatest(F.size("lines") - WINDOW_LINES, F.lit(0)))).alias("start"))
-        .where(sum((F.coalesce(F.length(F.get("lines", F.col("start") + k)), F.lit(0)) for k in range(WINDOW_LINES)), F.lit(0)) >= MIN_WINDOW_CHARS)
         .select(F.xxhash64(*lines).alias("window"), "start", "text_key", "doc_id")
     )
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """Per document with repeats: the first lines of its windows that occur earlier in the corpus."""
+    """Per document with repeats: the first lines of its windows that occur earlier in the corpus.
+
+    A window that shares only the counted bits with another is its own first occurrence, so it drops out.
+    """
     windows = _windows(docs)
-    found = windows.groupBy("window").agg(F.count("*").alias("places")).where("places > 1")
-    repeated = stored(windows.join(found, "window", "left_semi"), "repeated-windows")
+    counted = F.shiftrightunsigned("window", 64 - COUNTED_BITS)
+    found = windows.groupBy(counted.alias("counted")).agg(F.count("*").alias("places")).where("places > 1")
+    repeated = stored(windows.join(found, counted == F.col("counted"), "left_semi"), "repeated-windows")
     place = F.struct("doc_id", "text_key", "start")
     first = repeated.groupBy("window").agg(F.min(place).alias("first"))
     return (

@@ -105,6 +105,13 @@ def test_passages_within_a_sentence_go_and_short_phrases_stay(spark):
     assert middle in texts[1] and middle not in found[1]
 
 
+def test_repeated_lists_of_short_lines_go(spark):
+    entries = "\n".join(prose(at, 1).split()[0] for at in range(600, 660))
+    texts = [f"{prose(at)}\n{entries}\n{prose(at + 50)}" for at in (30, 31)]
+    found = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(table(spark, texts)).collect()}
+    assert found == {0: texts[0], 1: f"{prose(31)}\n{prose(81)}"}
+
+
 def test_common_lines_of_a_host_are_removed(spark):
     menu = "Home About Contact Imprint"
     texts = [prose(at) + "\n" + menu for at in range(30)] + ["\n".join([menu] * 9)] + [prose(500)] * 40
