@@ -6,14 +6,14 @@ one class is the centre and only it is paired with the others, so the number of
 pairs is that of the bucket's members.  The centre is the member that meets the
 most others over all its buckets, which is the text that copies derive from.
 Pairs are confirmed on the full shingle sets.  Buckets whose members are not all
-connected are then compared further.
+connected are then compared further, large ones by the rare shingles of their texts.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructType
 
@@ -59,6 +59,11 @@ def _linked(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series(linked, dtype=bool)
 
 
+@F.pandas_udf(ArrayType(LongType()))
+def _shingles(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: signatures.shingle_hashes(text).view(np.int64))
+
+
 def _bucket_members(classes: DataFrame) -> DataFrame:
     """(bucket, size, node, weight) for buckets of several classes; the weight counts a node's meetings with others."""
     places = classes.select("node", F.explode("bands").alias("bucket"))
@@ -104,6 +109,36 @@ def _confirmed(pairs: DataFrame, labels: DataFrame, texts: DataFrame) -> DataFra
     )
 
 
+def _pairs_by_rare_shingles(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """(centre, node): among all pairs of different components, at least those that are similar enough.
+
+    Each text's shingles are ranked from the rarest on.  What two texts share can
+    only follow the first shingle that both hold, so in similar texts that one
+    comes early: pairs meet there, and only if enough shingles follow in both.
+    """
+    held = stored(texts.select("node", F.explode(_shingles("text")).alias("shingle")), "open-shingles")
+    spread = held.groupBy("shingle").agg(F.count("*").alias("spread"))
+    of_text = Window.partitionBy("node")
+    ranked = (
+        held.join(spread, "shingle")
+        .withColumn("rank", F.row_number().over(of_text.orderBy("spread", "shingle")))
+        .withColumn("shingles", F.count("*").over(of_text))
+        .withColumn("rest", F.col("shingles") - F.col("rank") + 1)
+        .where((F.col("spread") > 1) & (100 * F.col("rest") >= MIN_PERCENT * F.col("shingles")))
+    )
+    early = stored(ranked.join(labels, "node").select("shingle", "node", "component", "shingles", "rest"), "rare-shingles")
+    shorter = early.where((100 + MIN_PERCENT) * F.col("rest") >= 2 * MIN_PERCENT * F.col("shingles")).select(
+        "shingle", *(F.col(name).alias(f"other_{name}") for name in ("node", "component", "shingles", "rest"))
+    )
+    enough = (100 + MIN_PERCENT) * F.least("rest", "other_rest") >= MIN_PERCENT * (F.col("shingles") + F.col("other_shingles"))
+    in_order = F.struct("other_shingles", "other_node") < F.struct(F.col("shingles").alias("other_shingles"), F.col("node").alias("other_node"))
+    return (
+        early.join(shorter, "shingle")
+        .where(in_order & (F.col("component") != F.col("other_component")) & enough)
+        .select(F.col("other_node").alias("centre"), "node")
+    )
+
+
 def _components(members: DataFrame, texts: DataFrame) -> DataFrame:
     """(node, component) for all bucket members.
 
@@ -141,9 +176,16 @@ def _components(members: DataFrame, texts: DataFrame) -> DataFrame:
         )
         links = _confirmed(star(centres), labels, texts)
         if links.isEmpty():
-            return labels
+            break
         labels = _merged(labels, links)
 
+    split = large.join(labels, "node").groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    unsettled = stored(large.join(split, "bucket", "left_semi").select("node").distinct(), "unsettled-nodes")
+    if unsettled.isEmpty():
+        return labels
+    pairs = _pairs_by_rare_shingles(texts.join(unsettled, "node", "left_semi"), labels)
+    return _merged(labels, _confirmed(pairs, labels, texts))
+
 
 def duplicate_components(docs: DataFrame) -> DataFrame:
     """Per row of (doc_id, text): doc_id, text_key, n_shingles, component_id and kept.

@@ -61,6 +61,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r["doc_id"] for r in kept.collect()} == set(component) and kept.columns == table(spark, texts).columns
 
 
+def test_near_copies_within_a_family_of_letters_are_linked(spark):
+    """All letters are 71 per cent alike; letters 2n and 2n + 1 share more, up to 78 per cent, for n < 100."""
+    words = lambda name, count: " ".join(f"{name}x{at}" for at in range(count))
+    form = words("form", 104)
+    texts = [f"{form} {words(f'pair{at // 2}' if at < 200 else f'one{at}', 5)} {words(f'own{at}', 15)}" for at in range(600)]
+    found = near_duplicates.duplicate_components(table(spark, texts)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {at: at - at % 2 if at < 200 else at for at in range(600)}
+
+
 def test_benchmark_items_equal_brute_force(spark):
     items = [prose(at, 3) for at in range(20)] + ["three word item", None, "", prose(5, 3)]
     texts = [prose(100 + at, 30) for at in range(30)] + [None, "", "Three word ITEM", "three word item here"]
