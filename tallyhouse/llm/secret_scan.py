@@ -2,8 +2,8 @@
 
 Candidates are found by pattern and hashed.  A hash is counted over the whole
 corpus by distinct repositories (documents) and owners (sources): a value that
-several owners hold was copied from an example, one that a single owner holds
-looks like a live credential.
+many owners hold was copied from an example, one that only a few hold looks like
+a live credential, as a single copy of a document gives its secrets a second owner.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ PATTERNS = {
     "key": (r"()(?<![A-Za-z0-9_-])(?=[a-z0-9_-]*+[A-Z])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{20,}+", 20),
 }
 BASE_KINDS = ("assign", "access", "hex")
-#: From this many owners on, a value counts as a copied example.
+#: From this many owners on, a value counts as a copied example; with fewer it looks live.
 EXAMPLE_OWNERS = 3
 
 
@@ -83,7 +83,7 @@ def scan_documents(docs: DataFrame) -> DataFrame:
     """Secrets per document, with those that look live and those that are copied examples.
 
     Assignments, access keys and hex strings are always reported.  A mixed-case
-    key without such a context is reported only where a single owner holds it.
+    key without such a context is reported only where it looks live.
     NULL and empty texts hold none; a NULL source is an owner of its own; rows
     that repeat a document count once.
     """
@@ -94,7 +94,7 @@ def scan_documents(docs: DataFrame) -> DataFrame:
         .join(owned, "value")
         .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
         .agg(
-            F.collect_set(F.when(F.col("owners") == 1, F.col("value"))).alias("live"),
+            F.collect_set(F.when(F.col("owners") < EXAMPLE_OWNERS, F.col("value"))).alias("live"),
             F.collect_set(F.when(F.col("owners") >= EXAMPLE_OWNERS, F.col("value"))).alias("examples"),
         )
     )
