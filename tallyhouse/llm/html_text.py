@@ -25,6 +25,8 @@ ship_by_value(__name__)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("head script style template noscript title datalist iframe object audio video svg canvas select textarea".split())
+#: What can stand in a page's head; anything else ends it, as its end tag and the body's tag can be left out.
+IN_HEAD = frozenset("html head title base link meta style script noscript template basefont bgsound noframes".split())
 #: Blocks that a blank line sets apart, and blocks that only start a new line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
 PLAIN = frozenset("html body div article section nav header footer main aside form fieldset address li dt dd tr td th caption thead tbody tfoot figcaption details summary".split())
@@ -53,7 +55,7 @@ class Element:
     tag: str
     seen: bool
     parts: list = field(default_factory=list)  # inline text, or (set apart?, lines) of a block
-    rows: list = field(default_factory=list)  # a table's rows, or a row's cells
+    rows: list = field(default_factory=list)  # a table's rows, also those inside other elements, or a row's cells
     items: int = 0
 
 
@@ -94,6 +96,8 @@ class PageBuilder(HTMLParser):
         self.open = [Element("", True)]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         block = tag in SPACED or tag in PLAIN
         ended, within = ENDS.get(tag, (set(), set()))
         if block:
@@ -116,10 +120,17 @@ class PageBuilder(HTMLParser):
         self._end_open({tag}, {"table"} if tag not in ("table", "body", "html") else set())
 
     def handle_data(self, data: str) -> None:
+        if _SPACE.sub("", data):
+            self._end_head()
         if self.open[-1].seen:
             text = data.replace(_BREAK, "")
             self.open[-1].parts.append(text)
 
+    def _end_head(self) -> None:
+        """End the head if it is the innermost open element."""
+        while self.open[-1].tag == "head":
+            self._end_last()
+
     def _end_open(self, tags: set[str], within: set[str]) -> None:
         """End the innermost open element with one of the tags, and all inside it."""
         for depth in range(len(self.open) - 1, 0, -1):
@@ -141,8 +152,12 @@ class PageBuilder(HTMLParser):
             lines = _lines(element.parts)
         if tag in ("td", "th") and around.tag == "tr":
             around.rows.append(lines)
-        elif tag == "tr" or tag in ("thead", "tbody", "tfoot"):
-            around.rows.extend([element.rows] if tag == "tr" else element.rows)
+        elif tag == "tr":
+            table = next((outer for outer in reversed(self.open) if outer.tag == "table"), None)
+            if table:
+                table.rows.append(element.rows)
+            else:
+                lines += _columns([element.rows])
             around.parts.append((False, lines))
         else:
             if tag == "table":

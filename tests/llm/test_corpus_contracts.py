@@ -193,6 +193,10 @@ def test_repeated_rows_and_ids_are_judged_alike(spark):
         ("<head><title>t</title><body>a<script>x</script><span hidden>y</span><b style='display: none'>z</b> b", "a b"),
         ("<ul><li>a<li>b<ol><li>c<li>d</ol></ul>", "- a\n- b\n\n  1. c\n  2. d"),
         ("<table><tr><td>a<td>bbb<tr><td>cccc<td>d</table>", "a     bbb\ncccc  d"),
+        ("<table><form><tr><td>a<td>b</form><tbody><tr><td>ccc<td>d</table>", "a    b\nccc  d"),
+        ("<div><tr><td>a<td>b<tr><td>c</div>d", "a  b\nc\nd"),
+        ("<head><title>t</title><style>s</style><p>seen</p>too", "seen\n\ntoo"),
+        ("<head><title>t</title>\n<noscript><p>x</p></noscript>\nseen <b>too</b>", "seen too"),
         ("<pre>x\n  y</pre>&lt;&eacute;", "x\n  y\n\n<é"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
