@@ -6,17 +6,17 @@ sold at two prices has two product rows, and each fact row then counts once
 per price row (units, revenue and profit all multiply; the order count does
 not).
 
-Plan: instead of joining every fact row to every price row and then counting
-distinct orders (which needs a shuffle on (group, order id) over the whole
-fact table), the product lookup is first folded into one row per item type
-holding the number of price rows, the sum of prices and the sum of margins.
-Joining that (size-checked, broadcast) to the fact table keeps one row per
-order, so each report is a single map-side partial aggregation followed by a
-small shuffle of partial sums.  Because the fact table holds one row per
-order id (``fact_orders`` builds it from the deduplicated clean table), a
-plain count of order ids per group equals the distinct count; a fact table
-with repeated orders would count each of them.  The published views
-(``REPORT_VIEWS``) have the same plan.
+Plan: the orders are first summed per item type and report group, which Spark does
+inside each task before a small shuffle.  The product lookup is folded into one row
+per item type (number of price rows, summed prices, summed margins) and joined to
+those sums.  No order is shuffled or multiplied, whatever the size of a lookup.
+The fact table holds one row per order id (``fact_orders`` builds it from the clean
+table), so a plain count per group equals the distinct count; a fact table with
+repeated orders would count each of them.
+
+Each report takes the fact table or the stored order totals (see ``totals``), which
+is what the published views (``REPORT_VIEWS``) read: one pass over the orders serves
+all of them.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from ..functions.keys import channel_label
 from ..functions.measures import days_between, exact_money, margin_percent
 from .lookup import lookup_join, sized_lookup
+from .totals import item_sums
 
 
 def product_factors(product: DataFrame) -> DataFrame:
@@ -58,18 +59,20 @@ def _rows(sizes: Sizes, name: str) -> int | None:
     return None if sizes is None else sizes.get(name)
 
 
-def priced_orders(orders: DataFrame, product: DataFrame, sizes: Sizes = None) -> DataFrame:
-    """Fact rows with an item in the product lookup, with their summed measures.
+def priced_sums(orders: DataFrame, product: DataFrame, *keys: str, sizes: Sizes = None) -> DataFrame:
+    """Fact rows or order totals, summed per item type and ``keys``, with the measures of all their price rows.
 
-    ``line_units``, ``revenue`` and ``profit`` equal the sums over the fact
-    row's joined price rows; ``price_rows`` is how many there are.
+    ``line_units``, ``revenue`` and ``profit`` equal the sums over the joined price
+    rows of every order; ``price_rows`` is how many each has.  Items without a
+    price row drop out.
     """
     factors = product_factors(product).withColumnRenamed("item_type", "product_id")
-    joined = lookup_join(orders, factors, "product_id", known_rows=_rows(sizes, "product"))
-    return (
-        joined.withColumn("line_units", F.col("units_sold") * F.col("price_rows"))
-        .withColumn("revenue", F.col("units_sold") * F.col("price_sum"))
-        .withColumn("profit", F.col("units_sold") * F.col("margin_sum"))
+    return lookup_join(item_sums(orders, *keys), factors, "product_id", known_rows=_rows(sizes, "product")).withColumns(
+        {
+            "line_units": F.col("units") * F.col("price_rows"),
+            "revenue": F.col("units") * F.col("price_sum"),
+            "profit": F.col("units") * F.col("margin_sum"),
+        }
     )
 
 
@@ -85,10 +88,10 @@ def regional_lookup(country: DataFrame, region: DataFrame, sizes: Sizes = None)
 def performance_by_channel(orders: DataFrame, product: DataFrame, sizes: Sizes = None) -> DataFrame:
     """Orders, units, revenue and profit per channel flag; NULL and false both read Offline."""
     return (
-        priced_orders(orders, product, sizes)
+        priced_sums(orders, product, "is_online", sizes=sizes)
         .groupBy("is_online")
         .agg(
-            F.count("source_order_id").alias("order_count"),
+            F.sum("orders").alias("order_count"),
             F.sum("line_units").alias("total_units"),
             F.sum("revenue").alias("total_revenue"),
             F.sum("profit").alias("total_profit"),
@@ -105,15 +108,13 @@ def performance_by_channel(orders: DataFrame, product: DataFrame, sizes: Sizes =
 
 def performance_by_order_priority(orders: DataFrame, product: DataFrame, sizes: Sizes = None) -> DataFrame:
     """Mean shipping days, orders, revenue and profit per priority code, fastest first."""
-    days = days_between("order_date", "ship_date")
     return (
-        priced_orders(orders, product, sizes)
-        .withColumn("ship_days", days)
+        priced_sums(orders, product, "order_priority", sizes=sizes)
         .groupBy("order_priority")
         .agg(
             F.sum(F.col("ship_days") * F.col("price_rows")).alias("day_sum"),
-            F.sum(F.when(F.col("ship_days").isNotNull(), F.col("price_rows"))).alias("day_rows"),
-            F.count("source_order_id").alias("order_count"),
+            F.sum(F.col("shipped") * F.col("price_rows")).alias("day_rows"),
+            F.sum("orders").alias("order_count"),
             F.sum("revenue").alias("total_revenue"),
             F.sum("profit").alias("total_profit"),
         )
@@ -135,7 +136,7 @@ def performance_by_region(
 ) -> DataFrame:
     """Revenue, profit and orders per (region, country), highest revenue first."""
     located = lookup_join(
-        priced_orders(orders, product, sizes),
+        priced_sums(orders, product, "country", sizes=sizes),
         regional_lookup(country, region, sizes),
         "country",
         known_rows=_rows(sizes, "country"),
@@ -145,7 +146,7 @@ def performance_by_region(
         .agg(
             F.sum("revenue").alias("total_revenue"),
             F.sum("profit").alias("total_profit"),
-            F.count("source_order_id").alias("order_count"),
+            F.sum("orders").alias("order_count"),
         )
         .orderBy(F.col("total_revenue").desc_nulls_first())
     )
@@ -154,7 +155,7 @@ def performance_by_region(
 def product_performance(orders: DataFrame, product: DataFrame, sizes: Sizes = None) -> DataFrame:
     """Units, revenue, profit and margin percentage per item type, highest profit first."""
     return (
-        priced_orders(orders, product, sizes)
+        priced_sums(orders, product, sizes=sizes)
         .groupBy(F.col("product_id").alias("item_type"))
         .agg(
             F.sum("line_units").alias("total_units"),
@@ -169,7 +170,7 @@ def product_performance(orders: DataFrame, product: DataFrame, sizes: Sizes = No
 def revenue_by_date(orders: DataFrame, product: DataFrame, sizes: Sizes = None) -> DataFrame:
     """Revenue and profit per order date, oldest first; days without orders are absent."""
     return (
-        priced_orders(orders, product, sizes)
+        priced_sums(orders, product, "order_date", sizes=sizes)
         .groupBy("order_date")
         .agg(F.sum("revenue").alias("total_revenue"), F.sum("profit").alias("total_profit"))
         .orderBy(F.col("order_date").asc_nulls_last())
@@ -181,7 +182,7 @@ def product_performance_exact(orders: DataFrame, product: DataFrame, sizes: Size
     exact = product.select(
         "item_type", exact_money("unit_cost").alias("unit_cost"), exact_money("unit_price").alias("unit_price")
     )
-    priced = priced_orders(orders, exact, sizes)
+    priced = priced_sums(orders, exact, sizes=sizes)
     totals = priced.groupBy(F.col("product_id").alias("item_type")).agg(
         F.sum("line_units").alias("total_units"),
         F.sum("revenue").cast("decimal(38,2)").alias("total_revenue"),
@@ -226,29 +227,28 @@ def approx_ship_time_quantiles(clean: DataFrame, accuracy: int = 10_000) -> Data
     )
 
 
-# Published views.  PRICED_ORDERS is the view that the reports read: each order
-# once, with the sums over its item's price rows, so that no report has to join
-# price rows or tell orders apart.  Placeholders name the relations.
-PRICED_ORDERS = """
-SELECT fact.*,
+# Published views.  PRICED_TOTALS is the view that the reports read: the stored
+# order totals, with the sums over their item's price rows.  Placeholders name the
+# relations.
+PRICED_TOTALS = """
+SELECT totals.*,
        price_rows,
-       units_sold * price_rows AS line_units,
-       units_sold * price_sum AS revenue,
-       units_sold * margin_sum AS profit
-FROM {orders} AS fact
+       units * price_rows AS line_units,
+       units * price_sum AS revenue,
+       units * margin_sum AS profit
+FROM {order_totals} AS totals
 INNER JOIN (
     SELECT item_type, count(*) AS price_rows, sum(unit_price) AS price_sum, sum(unit_price - unit_cost) AS margin_sum
     FROM {product}
-    WHERE item_type IS NOT NULL
     GROUP BY item_type
-) AS factors ON factors.item_type = fact.product_id
+) AS factors USING (item_type)
 """
 
 REPORT_VIEWS = {
     "performance_by_channel": """
 SELECT if(is_online, 'Online', 'Offline') AS sales_channel, order_count, total_units, total_revenue, total_profit
 FROM (
-    SELECT is_online, count(source_order_id) AS order_count, sum(line_units) AS total_units,
+    SELECT is_online, sum(orders) AS order_count, sum(line_units) AS total_units,
            sum(revenue) AS total_revenue, sum(profit) AS total_profit
     FROM {priced}
     GROUP BY is_online
@@ -256,26 +256,26 @@ FROM (
 """,
     "performance_by_order_priority": """
 SELECT order_priority,
-       try_divide(CAST(sum(days * price_rows) AS DOUBLE), CAST(sum(price_rows) FILTER (WHERE days IS NOT NULL) AS DOUBLE))
+       try_divide(CAST(sum(ship_days * price_rows) AS DOUBLE), CAST(sum(shipped * price_rows) AS DOUBLE))
            AS avg_days_to_ship,
-       count(source_order_id) AS order_count, sum(revenue) AS total_revenue, sum(profit) AS total_profit
-FROM (SELECT *, date_diff(ship_date, order_date) AS days FROM {priced})
+       sum(orders) AS order_count, sum(revenue) AS total_revenue, sum(profit) AS total_profit
+FROM {priced}
 GROUP BY order_priority
 ORDER BY avg_days_to_ship NULLS LAST
 """,
     "performance_by_region": """
-SELECT region, country, sum(revenue) AS total_revenue, sum(profit) AS total_profit, count(source_order_id) AS order_count
+SELECT places.region, country, sum(revenue) AS total_revenue, sum(profit) AS total_profit, sum(orders) AS order_count
 FROM {priced}
-INNER JOIN (SELECT country, region FROM {country} WHERE region IN (SELECT region FROM {region})) USING (country)
-GROUP BY region, country
+INNER JOIN (SELECT country, region FROM {country} WHERE region IN (SELECT region FROM {region})) AS places USING (country)
+GROUP BY places.region, country
 ORDER BY total_revenue DESC NULLS FIRST
 """,
     "product_performance": """
 SELECT *, try_divide(total_profit, total_revenue) * 100 AS profit_margin
 FROM (
-    SELECT product_id AS item_type, sum(line_units) AS total_units, sum(revenue) AS total_revenue, sum(profit) AS total_profit
+    SELECT item_type, sum(line_units) AS total_units, sum(revenue) AS total_revenue, sum(profit) AS total_profit
     FROM {priced}
-    GROUP BY product_id
+    GROUP BY item_type
 )
 ORDER BY total_profit DESC NULLS FIRST
 """,

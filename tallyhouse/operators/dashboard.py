@@ -4,11 +4,11 @@
 and placed in every region their country is filed under (the rows of the
 region report before aggregation).  Filters keep whole sales rows.
 
-Aggregates never build those multiplied rows: ``order_measures`` folds the
-product lookup into per-item sums and the country lookup into a per-country
-region count, so every fact row carries the totals of all its sales rows.
-Filters on order attributes (date, country, item type) run on the fact rows
-before the lookups are joined, and the aggregation stays one partial pass.
+Aggregates never build those multiplied rows: ``order_measures`` sums the fact
+rows per date, country and item type, and then joins the product lookup folded
+into per-item sums and the country lookup folded into a region count.  Filters on
+order attributes (date, country, item type) run before that.  Only spending per
+customer needs each order by itself (``account_measures``).
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.measures import profit, revenue
-from .analytics import Sizes, _rows, country_factors, priced_orders
+from .analytics import Sizes, _rows, country_factors, priced_sums
 from .lookup import lookup_join
 
 SALES_COLUMNS = [
@@ -113,17 +113,27 @@ def order_measures(
     sizes: Sizes = None,
     where: Column | None = None,
 ) -> DataFrame:
-    """Fact rows with the summed revenue and profit of all their sales rows.
+    """Revenue, profit and number of orders per date, country and item type, over all their sales rows.
 
-    A fact row with k price rows and r region rows stands for k * r sales
-    rows; ``revenue`` and ``profit`` are their sums.
+    Takes fact rows or order totals.  Orders with k price rows and r region rows
+    stand for k * r sales rows each.
     """
     facts = orders if where is None else orders.where(where)
-    priced = priced_orders(facts, product, sizes)
+    return _placed(priced_sums(facts, product, "order_date", "country", sizes=sizes), country, sizes)
+
+
+def account_measures(
+    orders: DataFrame, product: DataFrame, country: DataFrame, accounts: DataFrame, sizes: Sizes = None
+) -> DataFrame:
+    """``order_measures`` per account and year instead of date: each order counts for its distinct accounts."""
+    pairs = accounts.select("order_id", "account_id").distinct()
+    owned = orders.join(pairs, orders["source_order_id"] == pairs["order_id"]).withColumn("year", F.year("order_date"))
+    return _placed(priced_sums(owned, product, "year", "account_id", "country", sizes=sizes), country, sizes)
+
+
+def _placed(priced: DataFrame, country: DataFrame, sizes: Sizes) -> DataFrame:
     placed = lookup_join(priced, country_factors(country), "country", known_rows=_rows(sizes, "country"))
-    return placed.withColumn("revenue", F.col("revenue") * F.col("region_rows")).withColumn(
-        "profit", F.col("profit") * F.col("region_rows")
-    )
+    return placed.withColumns({name: F.col(name) * F.col("region_rows") for name in ("revenue", "profit")})
 
 
 def period_start(column: str, grain: str) -> Column:
@@ -156,14 +166,10 @@ def revenue_by_geography(measures: DataFrame) -> DataFrame:
 
 
 def kpi_summary(measures: DataFrame) -> DataFrame:
-    """Total revenue, distinct orders and average order value; one row even on empty input.
-
-    The fact table holds one row per order id, so counting order ids of the
-    fact rows counts distinct orders without a shuffle.
-    """
+    """Total revenue, distinct orders and average order value; one row even on empty input."""
     return measures.agg(
         F.sum("revenue").alias("total_revenue"),
-        F.count("source_order_id").alias("order_count"),
+        F.coalesce(F.sum("orders"), F.lit(0)).alias("order_count"),
     ).select(
         "total_revenue",
         "order_count",
@@ -171,28 +177,18 @@ def kpi_summary(measures: DataFrame) -> DataFrame:
     )
 
 
-def account_spend(measures: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Fact revenue attributed to each distinct (order, account) pair; unmatched orders drop out."""
-    pairs = accounts.select("order_id", "account_id").distinct()
-    return measures.join(pairs, measures["source_order_id"] == pairs["order_id"], "inner")
-
-
-def top_customers(measures: DataFrame, accounts: DataFrame, k: int = 5) -> DataFrame:
-    """The k accounts with the highest spend, ties to the smaller account id.
+def top_customers(measures: DataFrame, k: int = 5) -> DataFrame:
+    """The k accounts with the highest spend (of ``account_measures``), ties to the smaller account id.
 
     ``orderBy().limit()`` plans as a top-k: each task keeps k rows.
     """
-    spend = account_spend(measures, accounts).groupBy("account_id").agg(F.sum("revenue").alias("total_spend"))
+    spend = measures.groupBy("account_id").agg(F.sum("revenue").alias("total_spend"))
     return spend.orderBy(F.col("total_spend").desc_nulls_last(), F.col("account_id").asc()).limit(k)
 
 
-def top_customers_by_year(measures: DataFrame, accounts: DataFrame, k: int = 5) -> DataFrame:
+def top_customers_by_year(measures: DataFrame, k: int = 5) -> DataFrame:
     """The k highest-spending accounts of every order year, ranked 1..k."""
-    spend = (
-        account_spend(measures.where(F.col("order_date").isNotNull()), accounts)
-        .groupBy(F.year("order_date").alias("year"), "account_id")
-        .agg(F.sum("revenue").alias("total_spend"))
-    )
+    spend = measures.where("year is not null").groupBy("year", "account_id").agg(F.sum("revenue").alias("total_spend"))
     ranking = Window.partitionBy("year").orderBy(F.col("total_spend").desc_nulls_last(), F.col("account_id").asc())
     return (
         spend.withColumn("rank", F.row_number().over(ranking))
@@ -206,9 +202,10 @@ def revenue_trend_by_region(
 ) -> DataFrame:
     """Monthly revenue and profit per region; NULL dates, countries and regions drop out."""
     located = country.where(F.col("country").isNotNull() & F.col("region").isNotNull())
-    priced = priced_orders(orders.where(F.col("order_date").isNotNull()), product, sizes)
+    monthly = orders.where(F.col("order_date").isNotNull()).withColumn("month", F.trunc("order_date", "month"))
+    priced = priced_sums(monthly, product, "month", "country", sizes=sizes)
     placed = lookup_join(priced, located, "country", known_rows=_rows(sizes, "country"))
-    return placed.groupBy("region", F.trunc("order_date", "month").alias("month")).agg(
+    return placed.groupBy("region", "month").agg(
         F.sum("revenue").alias("total_revenue"), F.sum("profit").alias("total_profit")
     )
 
@@ -223,7 +220,7 @@ def dashboard_cube(measures: DataFrame) -> DataFrame:
     names = ["month", "country", "item_type"]
     finest = measures.groupBy(
         F.trunc("order_date", "month").alias("month"), "country", F.col("product_id").alias("item_type")
-    ).agg(F.sum("revenue").alias("revenue"), F.count("source_order_id").alias("orders"))
+    ).agg(F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"))
     return (
         finest.cube(*names)
         .agg(

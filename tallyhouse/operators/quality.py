@@ -8,11 +8,11 @@ expression) are fused into a single scan; key tests aggregate once per key.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -177,6 +177,29 @@ def require_contract(relation: str, df: DataFrame, contract: T.StructType) -> Da
     return df
 
 
+def watch_contract(relation: str, df: DataFrame, contract: T.StructType) -> tuple[DataFrame, Callable[[DataFrame], None]]:
+    """The table to write instead of ``df``, and a check to call once it is written.
+
+    Text lengths are measured while the table is written, so that the check needs
+    no pass of its own.  It raises ContractViolation where the contract is broken.
+    """
+    problem = contract_problem(df.schema, contract)
+    texts = [field.name for field in df.schema.fields if isinstance(field.dataType, T.StringType)]
+    lengths = Observation()
+    if problem is None and texts:
+        df = df.observe(lengths, *(F.max(F.length(name)).alias(name) for name in texts))
+
+    def check(_: DataFrame) -> None:
+        found = problem
+        if found is None and texts:
+            longest = lengths.get
+            found = next((f"column {name} has text over {TEXT_LIMIT} characters" for name in texts if (longest[name] or 0) > TEXT_LIMIT), None)
+        if found is not None:
+            raise ContractViolation(f"{relation}: {found}")
+
+    return df, check
+
+
 @dataclass(frozen=True)
 class DataTest:
     """One declared test: where it applies and the DataFrame of its violations."""

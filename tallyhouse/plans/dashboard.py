@@ -54,12 +54,18 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return dash.kpi_summary(_measures(spark, data_dir))
 
 
+def _spending(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = sales_layers(spark, data_dir)
+    accounts = read_table(spark, data_dir, "order_accounts")
+    return dash.account_measures(layers.orders, layers.product, layers.country, accounts, layers.lookup_rows)
+
+
 def top_customers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    return dash.top_customers(_measures(spark, data_dir), read_table(spark, data_dir, "order_accounts"), k)
+    return dash.top_customers(_spending(spark, data_dir), k)
 
 
 def top_customers_by_year(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    return dash.top_customers_by_year(_measures(spark, data_dir), read_table(spark, data_dir, "order_accounts"), k)
+    return dash.top_customers_by_year(_spending(spark, data_dir), k)
 
 
 def filtered_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,15 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import quality
-from ..operators.analytics import PRICED_ORDERS, REPORT_VIEWS
+from ..operators.analytics import PRICED_TOTALS, REPORT_VIEWS
 from ..operators.dedup import earliest_orders
 from ..operators.normalize import fact_orders
+from ..operators.totals import order_totals
 from ..schemas import NORMALIZED_CONTRACTS, RAW_COLUMNS
 from ..sources.tables import read_table, table_path
 from ..sources.warehouse import Warehouse
@@ -26,6 +27,7 @@ from .layers import LOOKUP_BUILDERS
 from .loads import _suffix, load_landing_lines
 
 CLEAN_TABLE = "raw_sales_data_clean"
+TOTALS_TABLE = "order_totals"
 VIEW_NAMES = list(REPORT_VIEWS)
 
 
@@ -80,25 +82,32 @@ class BuildResult:
 
 
 def publish_reports(warehouse: Warehouse, names: Iterable[str] = VIEW_NAMES) -> None:
-    """Publish report views, and the view of priced orders that they read."""
-    tables = {name: warehouse.name("normalized", name) for name in ("orders", "product", "country", "region")}
-    warehouse.publish_view("analytics", "priced_orders", PRICED_ORDERS.format(**tables))
+    """Publish report views, and the view of priced totals that they read."""
+    tables = {name: warehouse.name("normalized", name) for name in (TOTALS_TABLE, "product", "country", "region")}
+    warehouse.publish_view("analytics", "priced_totals", PRICED_TOTALS.format(**tables))
     for name in names:
-        sql = REPORT_VIEWS[name].format(priced=warehouse.name("analytics", "priced_orders"), **tables)
+        sql = REPORT_VIEWS[name].format(priced=warehouse.name("analytics", "priced_totals"), **tables)
         warehouse.publish_view("analytics", name, sql)
 
 
-def build_tables(warehouse: Warehouse, lookups: Iterable[str] = tuple(LOOKUP_BUILDERS)) -> None:
-    """Rebuild the clean table, lookups and fact table from the raw table.
+def _store_checked(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
+    """Store a normalized table; one that breaks its contract is refused and leaves the former rows."""
+    watched, check = quality.watch_contract(name, rows, NORMALIZED_CONTRACTS[name])
+    warehouse.replace(watched, "normalized", name, check=check)
 
-    Each normalized table is checked against its contract as stored, before it
-    is published; a table that fails is refused.
-    """
+
+def _store_totals(warehouse: Warehouse, clean: DataFrame, lookups: Iterable[str]) -> None:
+    """Store the order totals, and the lookups as the distinct values in them."""
+    totals = warehouse.replace(order_totals(clean), "normalized", TOTALS_TABLE)
+    for name in lookups:
+        _store_checked(warehouse, name, LOOKUP_BUILDERS[name](totals))
+
+
+def build_tables(warehouse: Warehouse) -> None:
+    """Rebuild the clean table, order totals, lookups and fact table from the raw table."""
     clean = warehouse.replace(earliest_orders(warehouse.raw().select(*RAW_COLUMNS)), "raw", CLEAN_TABLE)
-    builders = {name: LOOKUP_BUILDERS[name] for name in lookups} | {"orders": fact_orders}
-    for name, builder in builders.items():
-        contract = partial(quality.require_contract, name, contract=NORMALIZED_CONTRACTS[name])
-        warehouse.replace(builder(clean), "normalized", name, check=contract)
+    _store_totals(warehouse, clean, LOOKUP_BUILDERS)
+    _store_checked(warehouse, "orders", fact_orders(clean))
 
 
 def build_models(warehouse: Warehouse) -> WarehouseLayers:
@@ -109,10 +118,11 @@ def build_models(warehouse: Warehouse) -> WarehouseLayers:
 
 
 def published_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One report, published as a view over freshly built tables and read from it."""
+    """One report, published as a view over freshly built totals and lookups and read from it."""
     warehouse = Warehouse(spark, suffix=_suffix())
     warehouse.declare_raw_source(table_path(data_dir, "sales_records"))
-    build_tables(warehouse, ("region", "country", "product") if name == "performance_by_region" else ("product",))
+    lookups = ("region", "country", "product") if name == "performance_by_region" else ("product",)
+    _store_totals(warehouse, earliest_orders(warehouse.raw().select(*RAW_COLUMNS)), lookups)
     publish_reports(warehouse, [name])
     return warehouse.table("analytics", name)
 
