@@ -43,3 +43,19 @@ def earliest_orders(raw: DataFrame) -> DataFrame:
     return keep_first(
         raw.select(*RAW_COLUMNS), ["order_id"], ["order_date", *TIE_BREAK_COLUMNS]
     ).select(*RAW_COLUMNS)
+
+
+def ordering_key() -> Column:
+    """A record as a struct that sorts like the clean table's order: each column's NULL flag, then its value.
+
+    The order id is not part of it.
+    """
+    parts = []
+    for name in ("order_date", *TIE_BREAK_COLUMNS):
+        parts += [F.col(name).isNull().alias(f"no_{name}"), F.col(name).alias(name)]
+    return F.struct(*parts)
+
+
+def record_of(key: Column, order_id: Column) -> Column:
+    """The record, in raw column order, that an ordering key was made from."""
+    return F.struct(*(order_id.alias(name) if name == "order_id" else key[name].alias(name) for name in RAW_COLUMNS))

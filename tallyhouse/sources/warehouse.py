@@ -36,6 +36,7 @@ class Warehouse:
         self.spark = spark
         self.root = (root or new_run_folder(spark, "warehouse")).rstrip("/")
         self.suffix = suffix
+        self._shown: dict[str, dict[int, str]] = {}  # partition folders by table, as last set here
 
     def database(self, layer: str) -> str:
         return LAYER_DATABASES[layer] + self.suffix
@@ -67,6 +68,29 @@ class Warehouse:
             ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
             self.spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION {_quote(path)}")
 
+    def point_table(self, layer: str, table: str, path: str, schema: T.StructType) -> None:
+        """Show rows that are stored elsewhere under a table's name."""
+        self.ensure_layer(layer)
+        self._point(layer, table, path, schema)
+
+    def point_partitions(self, layer: str, table: str, schema: T.StructType, key: str, folders: dict[int, str]) -> None:
+        """Show folders stored elsewhere as the partitions of a table; partitions that have not moved stay untouched."""
+        self.ensure_layer(layer)
+        name = self.name(layer, table)
+        if not self.exists(layer, table):
+            ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            path = self._version_path(layer, table)
+            self.spark.sql(f"CREATE TABLE {name} ({ddl}, `{key}` int) USING parquet PARTITIONED BY (`{key}`) LOCATION {_quote(path)}")
+        known = {int(row[0].split("=")[1]) for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        shown = self._shown.setdefault(name, {})
+        for part, folder in folders.items():
+            if part not in known:
+                self.spark.sql(f"ALTER TABLE {name} ADD PARTITION (`{key}` = {part}) LOCATION {_quote(folder)}")
+            elif shown.get(part) != folder:
+                self.spark.sql(f"ALTER TABLE {name} PARTITION (`{key}` = {part}) SET LOCATION {_quote(folder)}")
+            shown[part] = folder
+        self.spark.sql(f"REFRESH TABLE {name}")
+
     def create_if_missing(self, layer: str, table: str, schema: T.StructType) -> None:
         """Create the layer and an empty table of the schema when they do not exist."""
         self.ensure_layer(layer)

@@ -34,3 +34,9 @@ def new_run_folder(spark: SparkSession, purpose: str, root: str | None = None) -
 def new_version() -> str:
     """A unique version name for one write of a table."""
     return uuid.uuid4().hex[:16]
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder on shared storage.  Only for folders that the caller has written itself in this run."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..executors import ship_by_value
 from ..schemas import RAW_COLUMNS
 from ..sources import archives, landing
-from .sinks import write_batch
+from ..sources.batches import write_batch
 
 LANDING_LINE_SCHEMA = T.StructType(
     [

@@ -1,73 +1,48 @@
-"""Streaming deduplication of raw records and the daily revenue over it.
+"""The clean orders and the headline figures over them, kept current as records arrive.
 
-The clean table keeps, per order id, the record that sorts first by
-(order_date, then the other raw columns), NULLs last.  As a stream this is a
-running minimum per order id: a streaming aggregation of ``min`` over a
-struct key in which every column is preceded by its NULL flag, so that NULLs
-sort last.  The aggregation combines partially inside each task before the
-state update, so a hot order id that arrives thousands of times per batch
-costs one state row.  Each micro-batch emits only the orders whose best
-record changed ("update" mode); they are appended to a change log, and the
-current clean table is the best record per order over the log.
+Every micro-batch is taken in by an order ledger: it corrects the buckets of the
+orders that arrived, takes the values of replaced rows off the order totals and adds
+the new ones.  Figures are then summed from the totals, so no batch reads earlier
+records again, and a late record that moves an order to another day moves its
+revenue with it.  A batch that is replayed after a stop is taken in once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.analytics import revenue_by_date
-from ..operators.dedup import TIE_BREAK_COLUMNS, earliest_orders
-from ..operators.normalize import dim_product, fact_orders
+from ..operators import analytics, dashboard
+from ..operators.normalize import dim_country, dim_product
 from ..schemas import RAW_COLUMNS, RAW_SCHEMA
-from .sinks import read_batches, write_batch
+from ..sources.batches import write_batch
+from ..sources.ledger import OrderLedger
 
-ORDERING = ["order_date", *TIE_BREAK_COLUMNS]
 
+def headline_metrics(totals: DataFrame) -> DataFrame:
+    """Total revenue, order count and average order value, from order totals."""
+    return dashboard.kpi_summary(dashboard.order_measures(totals, dim_product(totals), dim_country(totals)))
 
-def ordering_key() -> F.Column:
-    """Struct that sorts like the clean table's order: each column's NULL flag, then its value."""
-    parts = []
-    for c in ORDERING:
-        parts += [F.col(c).isNull().alias(f"{c}__null"), F.col(c).alias(c)]
-    return F.struct(*parts)
 
-
-def best_records(raw: DataFrame) -> DataFrame:
-    """Running best record per order id as a streaming (or batch) aggregation."""
-    best = raw.groupBy("order_id").agg(F.min(ordering_key()).alias("best"))
-    return best.select(*[F.col(f"best.{c}").alias(c) if c != "order_id" else F.col("order_id") for c in RAW_COLUMNS])
-
-
-def current_clean(spark: SparkSession, change_log: str) -> DataFrame:
-    """The clean table as of the last committed batch: best record per order over the change log."""
-    return earliest_orders(read_batches(spark, change_log, RAW_SCHEMA))
+def daily_revenue(totals: DataFrame) -> DataFrame:
+    """Revenue and profit per order date, from order totals."""
+    return analytics.revenue_by_date(totals, dim_product(totals))
 
 
 def start_clean_orders(
-    raw: DataFrame,
-    change_log: str,
-    checkpoint: str,
-    revenue_table: str | None = None,
-    available_now: bool = True,
+    raw: DataFrame, ledger: OrderLedger, checkpoint: str, metrics_table: str | None = None, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep the clean table current; optionally republish revenue by date after every batch."""
-    spark = raw.sparkSession
+    """Take in raw records as they arrive; optionally publish the headline metrics after every batch.
+
+    The metrics of each batch stay in the table, which thus shows how they developed.
+    """
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, change_log, batch_id)
-        if revenue_table is not None:
-            clean = current_clean(spark, change_log)
-            daily = revenue_by_date(fact_orders(clean), dim_product(clean))
-            daily.write.mode("overwrite").parquet(revenue_table)
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        ledger.take_in(batch, batch_id)
+        if metrics_table is not None:
+            write_batch(headline_metrics(ledger.totals()), metrics_table, batch_id)
 
-    writer = (
-        best_records(raw.select(*RAW_COLUMNS))
-        .writeStream.outputMode("update")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = raw.select(*RAW_COLUMNS).writeStream.foreachBatch(take_in).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
