@@ -22,12 +22,12 @@ from ..schemas import (
 
 # Accepted date layouts, each with the shape of text it applies to.
 DATE_FORMATS = (
-    ("yyyy-MM-dd", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-    ("M/d/yyyy", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"),
+    ("yyyy-MM-dd", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
+    ("M/d/yyyy", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"),
 )
 
-_WHOLE_NUMBER = r"^[+-]?[0-9]+$"
-_PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
+_PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def parse_date(text: Column, formats: tuple[tuple[str, str], ...] = DATE_FORMATS) -> Column:

@@ -8,13 +8,13 @@ loads.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import normalize, reconcile
 from ..operators.dedup import TIE_BREAK_COLUMNS, earliest_orders, keep_first
+from ..operators.history import order_versions
 from ..operators.lookup import sized_lookup
 from ..schemas import ORDERS_COLUMNS, RAW_COLUMNS
 from ..sources.tables import read_table
@@ -80,30 +80,30 @@ def upsert_orders_target(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_increments(raw: DataFrame) -> DataFrame:
     """The fact table the incremental model would have built over the raw loads in arrival order.
 
-    Loads are the distinct ``loaded_at`` values.  With m the target's latest
-    date before a load, the load appends the clean orders dated after m (all
-    of them while no dated row has been loaded yet).  An order's clean date is
-    NULL until its first load with a dated row and can only fall after that,
-    while m only rises; so after the first dated load an order is appended at
-    most once, at the first load that brings it a dated row, with that load's
-    earliest dated record, and only if that date exceeds the maximum of the
-    same first dates of all orders that got theirs in earlier loads.  That
+    Loads are the distinct ``loaded_at`` values.  Until a dated row has been
+    loaded, every load appends all clean orders so far: each version of an order is
+    appended once for every such load in which it was the clean row.
+
+    After that, with m the target's latest date before a load, the load appends the
+    clean orders dated after m.  An order's clean date is NULL until its first load
+    with a dated row and can only fall after that, while m only rises; so an order
+    is appended at most once, at the first load that brings it a dated row, with
+    that load's earliest dated record, and only if that date exceeds the maximum of
+    the same first dates of all orders that got theirs in earlier loads.  That
     turns the replay into one keep-first over the raw rows, a per-load maximum
     and a running maximum over loads, instead of one rebuild per load.
     """
-    spark = raw.sparkSession
     dated = raw.where(F.col("order_date").isNotNull())
     first_dated_load = dated.agg(F.min("loaded_at")).scalar()
 
-    # Loads up to the first dated one: each appends every clean order so far.
-    early_loads = [
-        r["loaded_at"]
-        for r in raw.select("loaded_at").distinct().where(F.col("loaded_at") <= first_dated_load).orderBy("loaded_at").collect()
-    ]
-    early = [
-        normalize.fact_orders(earliest_orders(raw.where(F.col("loaded_at") <= F.lit(load))))
-        for load in early_loads
-    ]
+    early = raw.where(first_dated_load.isNull() | (F.col("loaded_at") <= first_dated_load))
+    # One row per early load, numbered in order; normally there is just one.
+    loads = early.select("loaded_at").distinct().withColumn("number", F.row_number().over(Window.orderBy("loaded_at")))
+    start = loads.select(F.col("loaded_at").alias("valid_from"), F.col("number").alias("first"))
+    end = loads.select(F.col("loaded_at").alias("valid_to"), F.col("number").alias("next"))
+    repeats = F.sequence(F.col("first"), F.coalesce("next", loads.agg(F.max("number")).scalar() + 1) - 1)
+    versions = order_versions(early).join(start, "valid_from").join(end, "valid_to", "left")
+    repeated = versions.select(*RAW_COLUMNS, F.explode(repeats)).select(*RAW_COLUMNS)
 
     # Later loads: candidates are each order's earliest dated record of its first dated load.
     candidates = keep_first(
@@ -116,10 +116,7 @@ def replay_increments(raw: DataFrame) -> DataFrame:
     marks = per_load.select("loaded_at", F.max("load_max").over(earlier).alias("mark"))
     later = candidates.where(F.col("loaded_at") > first_dated_load)
     appended = later.join(sized_lookup(marks), "loaded_at").where(F.col("order_date") > F.col("mark"))
-    parts = early + [normalize.fact_orders(appended.select(*RAW_COLUMNS))]
-    if not early_loads:
-        parts = [normalize.fact_orders(earliest_orders(raw))]
-    return reduce(lambda a, b: a.unionByName(b), parts).select(*ORDERS_COLUMNS) if spark else None
+    return normalize.fact_orders(repeated.unionByName(appended.select(*RAW_COLUMNS))).select(*ORDERS_COLUMNS)
 
 
 def replay_incremental_loads(spark: SparkSession, data_dir: str) -> DataFrame:

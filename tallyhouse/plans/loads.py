@@ -66,9 +66,12 @@ def load_landing_lines(warehouse: Warehouse, lines: DataFrame) -> LoadResult:
     return LoadResult(warehouse.raw(), warehouse.table("raw", QUARANTINE_TABLE))
 
 
-def load_archives(warehouse: Warehouse, archive_rows: DataFrame) -> LoadResult:
-    """Open zipped landing files, append accepted rows, quarantine bad lines, list unreadable archives."""
-    member_lines = _persisted(archives.archive_member_lines(archive_rows))
+def load_archives(warehouse: Warehouse, member_lines: DataFrame) -> LoadResult:
+    """Type the lines of zipped landing files, append accepted rows, quarantine bad lines, list unreadable archives.
+
+    The lines are those of ``archives.archive_file_lines`` or ``archive_member_lines``.
+    """
+    member_lines = _persisted(member_lines)
     try:
         typed = archives.typed_member_lines(member_lines)
         keys = archives.ARCHIVE_KEYS
@@ -124,7 +127,9 @@ def read_zipped_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_zipped_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    result = load_archives(Warehouse(spark, suffix=_suffix()), read_table(spark, data_dir, "landing_archives"))
+    result = load_archives(
+        Warehouse(spark, suffix=_suffix()), archives.archive_member_lines(read_table(spark, data_dir, "landing_archives"))
+    )
     return result.accepted.select(*RAW_COLUMNS, F.col("source_file").alias("path"), "member", "line_no")
 
 

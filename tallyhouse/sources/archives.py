@@ -1,8 +1,10 @@
 """Zipped landing files.
 
-Spark has no zip codec and an archive cannot be split, so archives are
-spread over tasks (one archive is read by one task) and a ``mapInPandas``
-step opens each one and emits its CSV member lines in bounded batches.  All
+Spark has no zip codec, so a ``mapInPandas`` step unpacks archives and emits their
+CSV member lines in bounded batches.  Archive files are listed by member first:
+each member is then read by a task of its own, and only its own bytes, so an archive
+can be larger than a task's memory.  Archives that arrive as the content of table
+rows are spread over tasks whole.  All
 parsing and typing after that is the same JVM-side code as for plain landing
 text.  An archive that cannot be opened yields no lines and one entry naming it
 and the error; so does a member that cannot be unpacked.  A line that is not
@@ -14,9 +16,11 @@ from __future__ import annotations
 import io
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import IO
 
 import pandas as pd
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,21 +51,33 @@ def _text(raw: bytes) -> tuple[str, bool]:
         return raw.decode("utf-8", "replace"), False
 
 
-def _archive_lines(path: str, content: bytes) -> Iterator[tuple]:
+def _is_csv(info: zipfile.ZipInfo) -> bool:
+    return not info.is_dir() and info.filename.lower().endswith(".csv")
+
+
+def _open(path: str) -> pyarrow.NativeFile:
+    """An archive file on any storage that Arrow knows, of which only the asked-for bytes are read."""
+    if path.startswith("file:"):
+        return pyarrow.fs.LocalFileSystem().open_input_file("/" + path.removeprefix("file:").lstrip("/"))
+    storage, place = pyarrow.fs.FileSystem.from_uri(path)
+    return storage.open_input_file(place)
+
+
+def _archive_lines(path: str, source: IO[bytes], only: str | None = None) -> Iterator[tuple]:
     """One row per line of the '*.csv' members; one row with an error per damaged member or archive.
 
-    An empty member has one row without a line.
+    An empty member has one row without a line.  ``only`` names a single member to read.
 
     A member is first unpacked to its end, a block at a time, so that a damaged
     one gives no lines at all and the others all of theirs.
     """
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
+        archive = zipfile.ZipFile(source)
     except DAMAGE as exc:
         yield path, None, None, None, None, f"{type(exc).__name__}: {exc}"
         return
     for info in archive.infolist():
-        if info.is_dir() or not info.filename.lower().endswith(".csv"):
+        if not _is_csv(info) or only not in (None, info.filename):
             continue
         try:
             with archive.open(info) as member:
@@ -77,31 +93,66 @@ def _archive_lines(path: str, content: bytes) -> Iterator[tuple]:
                 yield path, info.filename, number, *_text(raw), None
 
 
-def _explode_archives(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _in_batches(rows: Iterable[tuple]) -> Iterator[pd.DataFrame]:
     pending: list[tuple] = []
     chars = 0
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            for row in _archive_lines(path, bytes(content)):
-                pending.append(row)
-                chars += len(row[3] or "")
-                if len(pending) >= LINES_PER_BATCH or chars >= CHARS_PER_BATCH:
-                    yield pd.DataFrame(pending, columns=COLUMNS)
-                    pending, chars = [], 0
+    for row in rows:
+        pending.append(row)
+        chars += len(row[3] or "")
+        if len(pending) >= LINES_PER_BATCH or chars >= CHARS_PER_BATCH:
+            yield pd.DataFrame(pending, columns=COLUMNS)
+            pending, chars = [], 0
     if pending:
         yield pd.DataFrame(pending, columns=COLUMNS)
 
 
+def _explode_archives(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    yield from _in_batches(
+        row for batch in batches for path, content in zip(batch["path"], batch["content"]) for row in _archive_lines(path, io.BytesIO(bytes(content)))
+    )
+
+
+def _list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(path, member) per CSV member; an archive that cannot be opened has one row without a member."""
+    for batch in batches:
+        found: list[tuple[str, str | None]] = []
+        for path in batch["path"]:
+            try:
+                with _open(path) as source:
+                    found += dict.fromkeys((path, info.filename) for info in zipfile.ZipFile(source).infolist() if _is_csv(info))
+            except DAMAGE:
+                found.append((path, None))
+        yield pd.DataFrame(found, columns=["path", "member"])
+
+
+def _read_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows() -> Iterator[tuple]:
+        for batch in batches:
+            for path, member in zip(batch["path"], batch["member"]):
+                with _open(path) as source:
+                    yield from _archive_lines(path, source, member)
+
+    yield from _in_batches(rows())
+
+
 def archive_member_lines(archives: DataFrame) -> DataFrame:
     """Every line of every CSV member, and one error row per unreadable archive or member.
 
-    Archives are dealt out to all cores, as many small ones can lie in one input split.
+    ``archives`` have ``path`` and ``content``.  They are dealt out to all cores, as
+    many small ones can lie in one input split.
     """
     tasks = archives.sparkSession.sparkContext.defaultParallelism
     spread = archives.select("path", "content").repartition(tasks, "path")
     return spread.mapInPandas(_explode_archives, MEMBER_LINE_SCHEMA)
 
 
+def archive_file_lines(files: DataFrame) -> DataFrame:
+    """``archive_member_lines`` of zip files given by their ``path``, read member by member."""
+    tasks = files.sparkSession.sparkContext.defaultParallelism
+    members = files.select("path").repartition(tasks).mapInPandas(_list_members, "path string, member string")
+    return members.repartition(4 * tasks, "path", "member").mapInPandas(_read_members, MEMBER_LINE_SCHEMA)
+
+
 def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
     """Zip files below a folder as (path, modification_time, length, content)."""
     return (

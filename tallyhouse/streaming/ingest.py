@@ -85,11 +85,11 @@ def start_reject_counts(lines: DataFrame, counts_table: str, checkpoint: str, av
 
 
 def archive_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Zip files arriving in a folder, each taken exactly once, oldest first."""
+    """Zip files arriving in a folder, each taken exactly once, oldest first; their content is read later, by member."""
     reader = spark.readStream.format("binaryFile").schema(ARCHIVE_FILE_SCHEMA).option("pathGlobFilter", "*.zip").option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(folder)
+    return reader.load(folder).drop("content")
 
 
 def start_archive_ingest(
@@ -100,10 +100,15 @@ def start_archive_ingest(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Open each micro-batch's archives; accepted rows, rejects and unreadable archives per batch."""
+    """Open each micro-batch's archives; accepted rows, rejects and unreadable archives per batch.
+
+    ``files`` come from ``archive_stream``, or carry their ``content``.
+    """
+    read_lines = archives.archive_member_lines if "content" in files.columns else archives.archive_file_lines
+
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        member_lines = archives.archive_member_lines(batch.select("path", "content")).persist()
+        member_lines = read_lines(batch).persist()
         try:
             typed = archives.typed_member_lines(member_lines)
             write_batch(landing.accepted(typed, archives.ARCHIVE_KEYS), raw_table, batch_id)

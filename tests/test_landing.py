@@ -2,8 +2,12 @@ import io
 import zipfile
 
 from fixtures import GOLDEN_LINES, GOLDEN_ROWS, lines_frame, raw_frame
+from pyspark.sql import functions as F
 
+from tallyhouse.functions import typing
 from tallyhouse.sources import archives, landing
+from tallyhouse.sources.batches import read_batches
+from tallyhouse.streaming import ingest
 
 
 def test_golden_lines_type_to_golden_rows(spark):
@@ -141,3 +145,34 @@ def test_line_numbers_of_files_read_in_blocks(spark, tmp_path):
     finally:
         spark.conf.set(setting, usual)
     assert got == sorted((name, i + 1, line) for name, lines in texts.items() for i, line in enumerate(lines))
+
+
+def test_archive_files_are_read_by_member_like_whole_ones(spark, tmp_path):
+    members = {f"part {at}.csv": "header\n" + "\n".join(GOLDEN_LINES[:at]) for at in range(4)} | {"readme.txt": "not data"}
+    contents = {"year 1/a.zip": _zip(members), "b.zip": _zip({"x.csv": ""}), "c.zip": b"", "d.zip": _zip(members)[:200]}
+    (tmp_path / "year 1").mkdir()
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    files = archives.read_archive_files(spark, str(tmp_path))
+    rows = lambda lines: sorted(map(tuple, lines.drop("error").collect()), key=str)
+    found = archives.archive_file_lines(files.select("path"))
+    assert rows(found) == rows(archives.archive_member_lines(files))
+    ids = found.selectExpr("member", "spark_partition_id() as task").where("member like 'part%'").distinct()
+    assert ids.select("task").distinct().count() > 1
+
+
+def test_zip_files_are_streamed_once_each(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name in ("a.zip", "b.zip"):
+        (inbox / name).write_bytes(_zip({"x.csv": "header\n" + "\n".join(GOLDEN_LINES[:3])}))
+        files = ingest.archive_stream(spark, str(inbox), files_per_batch=1)
+        tables = [f"{tmp_path}/{table}" for table in ("raw", "rejected", "unreadable", "checkpoint")]
+        ingest.start_archive_ingest(files, *tables).awaitTermination()
+    assert read_batches(spark, tables[0]).count() == 6
+
+
+def test_numbers_and_dates_with_a_line_break_are_rejected(spark):
+    texts = spark.createDataFrame([("101\r",), ("101\n",), ("2.5\r",), ("2016-01-02\r",)], "text string")
+    kinds = [parse("text") for parse in (lambda name: typing.parse_whole_number(F.col(name)), lambda name: typing.parse_plain_decimal(F.col(name)), lambda name: typing.parse_date(F.col(name)))]
+    assert all(value is None for row in texts.select(*kinds).collect() for value in row)
