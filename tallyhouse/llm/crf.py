@@ -8,16 +8,22 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SHAPES = 4096
-BATCH = 256
+#: How much a shape that was never seen in fitting counts towards label 0.
+UNSEEN = 5.0
+#: Words that are decoded at a time, padding included; a longer line is decoded by itself.
+BATCH_WORDS = 1 << 16
 _CLASSES = bytes(
     48 if 48 <= b <= 57 else 65 if 65 <= b <= 90 else 97 if 97 <= b <= 122 or b >= 128 else b for b in range(256)
 )
+#: Punctuation that does not belong to a value when it stands at its ends.
+EDGES = ".,;:!?\"'<>"
 _LETTERS = re.compile(rb"[Aa]+")
 _DIGITS = re.compile(rb"0+")
 
@@ -27,10 +33,24 @@ class Weights(NamedTuple):
     moves: np.ndarray  # label, next label
 
 
+def _digits(run: re.Match) -> bytes:
+    """A run of digits by its length, as far as that matters."""
+    length = run.end() - run.start()
+    return b"3" if length < 4 else b"4" if length == 4 else b"6" if length < 7 else b"9" if length < 12 else b"12"
+
+
 def shape(word: str) -> int:
-    """The number of a word's shape: runs of letters count as one, digits each, or as one beside letters."""
-    classes = _LETTERS.sub(b"a", word[:64].encode("utf-8", "surrogatepass").translate(_CLASSES))
-    return 1 + zlib.crc32(_DIGITS.sub(b"0", classes) if b"a" in classes else classes) % (SHAPES - 1)
+    """The number of a word's shape: runs of letters and of digits count as one, digits with a class of length."""
+    classes = _LETTERS.sub(b"a", word.encode("utf-8", "surrogatepass").translate(_CLASSES))
+    return 1 + zlib.crc32(_DIGITS.sub(b"0" if b"a" in classes else _digits, classes)) % (SHAPES - 1)
+
+
+class Shapes(dict):
+    """The shapes of words, each worked out once."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = shape(word)
+        return number
 
 
 def _padded(sequences: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
@@ -94,6 +114,8 @@ def fit(lines: list[str], labels: list[list[int]], kinds: int, rounds: int = 8,
                 gradient -= 1e-3 * part
                 square += gradient**2
                 part += rate * gradient / np.sqrt(square)
+    never_seen = ~weights.shapes[1].any(axis=1)
+    weights.shapes[1, never_seen, 0] = UNSEEN
     return Weights(*(part.astype(np.float32) for part in weights))
 
 
@@ -116,23 +138,35 @@ def _decode(weights: Weights, sequences: list[list[int]]) -> np.ndarray:
     return labels
 
 
+def _batches(sequences: list[list[int]]) -> Iterator[list[int]]:
+    """The places of all filled sequences, in groups of like length that stay small when padded."""
+    chosen: list[int] = []
+    for at in sorted((at for at, sequence in enumerate(sequences) if sequence), key=lambda at: len(sequences[at])):
+        if chosen and (len(chosen) + 1) * len(sequences[at]) > BATCH_WORDS:
+            yield chosen
+            chosen = []
+        chosen.append(at)
+    if chosen:
+        yield chosen
+
+
 def tag(lines: list[str], weights: Weights) -> list[list[tuple[int, int, int]]]:
     """(label, start, end) of each line's runs of equally labelled words, without punctuation at the ends."""
-    places = [[word.span() for word in WORD.finditer(line)] for line in lines]
-    sequences = [[shape(line[start:end]) for start, end in words] for line, words in zip(lines, places)]
+    shape_of = Shapes().__getitem__
+    sequences = [list(map(shape_of, WORD.findall(line))) for line in lines]
     found: list[list[tuple[int, int, int]]] = [[] for _ in lines]
-    order = sorted((at for at in range(len(lines)) if sequences[at]), key=lambda at: len(sequences[at]))
-    for first in range(0, len(order), BATCH):
-        chosen = order[first : first + BATCH]
-        for at, labels in zip(chosen, _decode(weights, [sequences[at] for at in chosen])):
-            words = places[at]
+    for chosen in _batches(sequences):
+        decoded = _decode(weights, [sequences[at] for at in chosen])
+        for row in np.flatnonzero(decoded.any(axis=1)):
+            at, labels = chosen[row], decoded[row]
+            words = [word.span() for word in WORD.finditer(lines[at])]
             marked = np.flatnonzero(labels[: len(words)])
             for run in np.split(marked, np.flatnonzero((np.diff(marked) > 1) | (np.diff(labels[marked]) != 0)) + 1):
                 if len(run):
                     start, end = words[run[0]][0], words[run[-1]][1]
                     text = lines[at][start:end]
-                    start += len(text) - len(text.lstrip(".,;:!?\"'"))
-                    end -= len(text) - len(text.rstrip(".,;:!?\"'"))
+                    start += len(text) - len(text.lstrip(EDGES))
+                    end -= len(text) - len(text.rstrip(EDGES))
                     if start < end:
                         found[at].append((int(labels[run[0]]), start, end))
     return found

@@ -4,9 +4,9 @@ Texts are cut into lines, and long text lines further at certain words, so that
 a passage is cut alike wherever it stands in a line.  Every three neighbouring
 lines form a window.  Windows found more than once in the whole corpus are
 repeats; all but their first occurrence (by document id, then position) go.
-Overlapping and adjoining windows merge to passages, and short passages,
-such as common turns of phrase, stay.  Windows themselves can be of any length,
-as lists, menus and code have short lines.
+Overlapping and adjoining windows merge to passages.  Passages of three whole text
+lines go whatever their length, as menus, lists and code have short lines; within a
+text line, short passages are common turns of phrase and stay.
 """
 
 from __future__ import annotations
@@ -30,17 +30,23 @@ def _lines(text):
     return F.split(text, LINE_END, -1)
 
 
+def _start(place: Column) -> Column:
+    return place.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+
+
 def _windows(docs: DataFrame) -> DataFrame:
-    """One row per window: its hash, first line and document.  Shorter texts are one window.
+    """One row per window: its hash, place and document.  Shorter texts are one window.
 
-    What neighbouring rows have in common comes last, which makes them compress better in shuffles.
+    The place joins the key of the text and the window's first line in one number.
+    Rows are written to shuffles several times, so they hold no more than they need,
+    and what neighbours have in common comes last, where it compresses best.
     """
     lines = [F.trim(F.get("lines", F.col("start") + k), F.lit(" \t\r\n")) for k in range(WINDOW_LINES)]
     return (
         docs.where("text != ''")
         .select("doc_id", text_key(F.col("text")).alias("text_key"), _lines(F.col("text")).alias("lines"))
         .select("*", F.explode(F.sequence(F.lit(0), F.greatest(F.size("lines") - WINDOW_LINES, F.lit(0)))).alias("start"))
-        .select(F.xxhash64(*lines).alias("window"), "start", "text_key", "doc_id")
+        .select(F.xxhash64(*lines).alias("window"), (F.shiftleft(F.col("text_key").cast("bigint"), 32) + F.col("start")).alias("place"), "doc_id")
     )
 
 
@@ -53,32 +59,34 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     counted = F.shiftrightunsigned("window", 64 - COUNTED_BITS)
     found = windows.groupBy(counted.alias("counted")).agg(F.count("*").alias("places")).where("places > 1")
     repeated = stored(windows.join(found, counted == F.col("counted"), "left_semi"), "repeated-windows")
-    place = F.struct("doc_id", "text_key", "start")
+    place = F.struct("doc_id", "place")
     first = repeated.groupBy("window").agg(F.min(place).alias("first"))
     return (
         repeated.join(first, "window")
         .where(~place.eqNullSafe(F.col("first")))
-        .groupBy("doc_id", "text_key")
-        .agg(F.array_sort(F.collect_set("start")).alias("starts"))
+        .groupBy("doc_id", F.shiftright("place", 32).cast("int").alias("text_key"))
+        .agg(F.array_sort(F.collect_set(_start(F.col("place")))).alias("starts"))
     )
 
 
 def _passages(starts: Column, lines: Column) -> Column:
-    """The first line of each merged run of windows, and the line after it; short runs are left out."""
+    """The first line of each merged run of windows, and the line after it; short runs within text lines are left out."""
     follows = lambda at: F.get(starts, at) + WINDOW_LINES
     firsts = F.filter(starts, lambda start, at: F.coalesce(follows(at - 1) < start, F.lit(True)))
     lasts = F.filter(starts, lambda start, at: F.coalesce(start + WINDOW_LINES < F.get(starts, at + 1), F.lit(True)))
     runs = F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("first"), (last + WINDOW_LINES).alias("after")))
-    length = lambda run: F.length(F.array_join(F.slice(lines, run["first"] + 1, run["after"] - run["first"]), ""))
-    return F.filter(runs, lambda run: length(run) >= MIN_PASSAGE_CHARS)
+    covered = lambda run: F.slice(lines, run["first"] + 1, run["after"] - run["first"])
+    long = lambda run: F.length(F.array_join(covered(run), "")) >= MIN_PASSAGE_CHARS
+    whole = lambda run: F.size(F.filter(covered(run), lambda line: F.endswith(line, F.lit("\n")))) >= WINDOW_LINES
+    return F.filter(runs, lambda run: long(run) | whole(run))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents without passages that occur earlier in the corpus.
 
     All columns stay; ``n_chars``, where present, follows the new text.  A text
-    that an earlier one holds completely becomes empty.  NULL and empty texts,
-    and passages under 160 characters, stay as they are.  A NULL id sorts first;
+    that an earlier one holds completely becomes empty.  NULL and empty texts stay
+    as they are, and so do passages of less than three text lines and 160 characters.  A NULL id sorts first;
     rows that repeat both id and text are one document and stay alike.
     """
     repeats = repeated_windows(docs.select("doc_id", "text")).select(

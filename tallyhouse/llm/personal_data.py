@@ -1,8 +1,8 @@
 """Personal data in texts: patterns, and a conditional random field over word shapes.
 
 The patterns find well-formed addresses and numbers.  A linear-chain CRF, fitted
-on a small labelled table, tags the words of every line that holds a digit or an
-at sign and adds data that is written in other ways.
+on a small labelled table (``labelled_lines``), tags the words of every line and
+adds data that is written in other ways.
 """
 
 from __future__ import annotations
@@ -11,21 +11,17 @@ import hashlib
 import re
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
 
 from tallyhouse.executors import ship_by_value
 from tallyhouse.llm import crf
+from tallyhouse.llm.labelled_lines import labelled_lines
 from tallyhouse.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
-#: The labelled table holds this many lines at most, each of up to so many characters.
-TRAINING_LINES = 2000
-TRAINING_LINE_CHARS = 500
-
+ROUNDS = 40
 ship_by_value(__name__)
 ship_by_value(crf.__name__)
 
@@ -34,7 +30,6 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_MARKED = re.compile(r"[0-9@]")
 _LINE = re.compile(r"[^\n]+")
 
 
@@ -65,33 +60,20 @@ def pattern_spans(text: str) -> Iterator[tuple[str, int, int]]:
             yield "phone", *match.span()
 
 
-def training_lines(docs: DataFrame) -> DataFrame:
-    """A labelled table made by the patterns: (line, labels), one label per word, a bounded random pick of lines."""
-    lines = (
-        docs.where(F.col("text").rlike("[0-9@]"))
-        .select(F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
-        .where((F.length("line") <= TRAINING_LINE_CHARS) & F.col("line").rlike("[0-9@]"))
-        .orderBy(F.xxhash64("line"), "line")
-        .limit(TRAINING_LINES)
-    )
-    return lines.select("line", _pattern_labels("line").alias("labels"))
-
-
-@F.pandas_udf(ArrayType(IntegerType()))
-def _pattern_labels(lines: pd.Series) -> pd.Series:
-    """Per word 0, or 1 + the place in KINDS of the data it belongs to."""
-    labelled = []
-    for line in lines:
-        spans = list(pattern_spans(line))
-        words = [word.span() for word in crf.WORD.finditer(line)]
-        labelled.append([next((1 + KINDS.index(kind) for kind, a, b in spans if a < end and start < b), 0) for start, end in words])
-    return pd.Series(labelled)
+def _is_plausible(kind: str, value: str) -> bool:
+    """Whether added data can be what it was tagged as: card numbers must have the right length and check digit."""
+    digits = re.sub("[^0-9]", "", value)
+    return kind != "card" or (13 <= len(digits) <= 19 and _passes_luhn(digits))
 
 
-def fit_tagger(labelled: DataFrame) -> crf.Weights:
-    """Fit the CRF on a labelled table of (line, labels); the table must be small, as it goes to the driver."""
-    rows = labelled.collect()
-    return crf.fit([row["line"] for row in rows], [row["labels"] for row in rows], 1 + len(KINDS))
+def fit_tagger() -> crf.Weights:
+    """The CRF fitted on the labelled table; takes a few seconds, always with the same result."""
+    lines, labels = [], []
+    for line, kind, start, end in labelled_lines():
+        value = 0 if kind is None else 1 + KINDS.index(kind)
+        lines.append(line)
+        labels.append([value if word.start() < end and start < word.end() else 0 for word in crf.WORD.finditer(line)])
+    return crf.fit(lines, labels, 1 + len(KINDS), rounds=ROUNDS)
 
 
 def _tagger(weights: crf.Weights):
@@ -100,20 +82,19 @@ def _tagger(weights: crf.Weights):
     @F.pandas_udf("n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base_sha256 string, spans string")
     def tag(texts: pd.Series) -> pd.DataFrame:
         texts = [text or "" for text in texts]
-        places = [
-            (at, line.start(), line[0])
-            for at, text in enumerate(texts)
-            if _MARKED.search(text)
-            for line in _LINE.finditer(text)
-            if _MARKED.search(line[0])
-        ]
+        places = [(at, line.start(), line[0]) for at, text in enumerate(texts) for line in _LINE.finditer(text)]
         added: dict[int, list[tuple[str, int, int]]] = {}
         for (at, offset, _), found in zip(places, crf.tag([line for _, _, line in places], weights)):
-            added.setdefault(at, []).extend((KINDS[label - 1], offset + start, offset + end) for label, start, end in found)
+            if found:
+                added.setdefault(at, []).extend((KINDS[label - 1], offset + start, offset + end) for label, start, end in found)
         rows = []
         for at, text in enumerate(texts):
-            base = list(pattern_spans(text)) if at in added else []
-            new = [span for span in added.get(at, ()) if _MARKED.search(text, *span[1:]) and not any(a < span[2] and span[1] < b for _, a, b in base)]
+            base = list(pattern_spans(text))
+            new = [
+                (kind, start, end)
+                for kind, start, end in added.get(at, ())
+                if _is_plausible(kind, text[start:end]) and not any(a < end and start < b for _, a, b in base)
+            ]
             listed = [",".join(f"{kind}:{start}:{end}" for kind, start, end in spans) for spans in (base, sorted(base + new, key=lambda span: (KINDS.index(span[0]), span[1])))]
             kinds = [kind for kind, _, _ in base]
             rows.append((*map(kinds.count, KINDS), hashlib.sha256(listed[0].encode()).hexdigest(), listed[1]))
@@ -131,6 +112,5 @@ def find_personal_data(docs: DataFrame, weights: crf.Weights) -> DataFrame:
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The personal data of every document, by a tagger fitted on a bounded pick of its lines."""
-    docs = read_table(spark, data_dir, "documents")
-    return find_personal_data(docs, fit_tagger(training_lines(docs)))
+    """The personal data of every document."""
+    return find_personal_data(read_table(spark, data_dir, "documents"), fit_tagger())

@@ -1,8 +1,11 @@
 """Quality rules: text statistics, and lines that are common on their host.
 
-Lines are hashed and counted over the distinct texts of each host.  Short lines
-found in too many of them are navigation, notices and banners; they are removed,
-and a document with too little left is rejected.
+Lines are hashed and counted over the distinct texts of each host.  Lines found in
+too many of them are navigation, notices and banners; they are removed, and a
+document with too little left is rejected.  Near copies of a document share its
+paragraphs, which are no notices.  A long line is therefore counted by the distinct
+lines before and after it: both differ from page to page around a notice, and at
+least one is alike in near copies.
 """
 
 from __future__ import annotations
@@ -16,10 +19,11 @@ from tallyhouse.sources.tables import read_table
 MIN_WORDS = 10
 MAX_REPEATED_SHARE = 20  # per cent of a text's words
 REPEAT_WORDS = 5
-#: A common line occurs in this share of its host's texts, and in this many, and has at most this many characters.
+#: A common line occurs in this share of its host's texts, and in this many.
 COMMON_SHARE = 0.01
 COMMON_TEXTS = 10
-COMMON_LINE_CHARS = 160
+#: Lines with more characters are counted by the lines around them.
+LONG_LINE_CHARS = 160
 #: A document is depleted when common lines leave less than this share of its words.
 MIN_WORDS_LEFT = 0.2
 
@@ -77,24 +81,31 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     )
 
 
-def _short_lines(text: Column) -> Column:
-    """The lines that can be common ones: place, hash and words of each short line with a word."""
+def _placed_lines(text: Column) -> Column:
+    """Place, hash, words and length of each line with a word."""
     placed = F.transform(
         F.split(text, "\n"), lambda line, at: F.struct(at.alias("at"), _normal(line).alias("line"), word_count(line).alias("words"), F.length(line).alias("chars"))
     )
-    return F.filter(placed, lambda item: (item["words"] > 0) & (item["chars"] <= COMMON_LINE_CHARS))
+    return F.filter(placed, lambda item: item["words"] > 0)
 
 
 def common_lines(docs: DataFrame) -> DataFrame:
-    """(host, line): hashes of the short lines that too many distinct texts of a host hold."""
+    """(host, line): hashes of the lines that too many distinct texts of a host hold."""
     texts = docs.select("source", F.xxhash64("text").alias("content"), "text")
     sizes = texts.select("source", "content").distinct().groupBy(F.col("source").alias("host")).agg(F.count("*").alias("texts"))
+    lines = with_computed(texts, lines=_placed_lines(F.col("text"))).select("source", "content", "lines", F.posexplode("lines").alias("place", "held"))
+    is_long = F.col("held.chars") > LONG_LINE_CHARS
+    beside = lambda step: F.coalesce(F.get("lines", F.col("place") + step)["line"], "content")
+    places = F.when(is_long, F.array(beside(-1), beside(1))).otherwise(F.array("content"))
     found = (
-        texts.select("source", "content", F.explode(_short_lines(F.col("text"))["line"]).alias("line"))
+        lines.select("source", "held.line", is_long.alias("is_long"), F.posexplode(places).alias("side", "place"))
         .distinct()
-        .groupBy("source", "line")
+        .groupBy("source", "line", "is_long", "side")
         .agg(F.count("*").alias("found"))
         .where(F.col("found") >= COMMON_TEXTS)
+        .groupBy("source", "line", "is_long")
+        .agg(F.min("found").alias("found"), F.count("*").alias("sides"))
+        .where(F.col("sides") == F.when(F.col("is_long"), 2).otherwise(1))
     )
     return (
         found.join(sizes, F.col("source").eqNullSafe(F.col("host")))
@@ -107,7 +118,7 @@ def _common_in_documents(docs: DataFrame) -> DataFrame:
     """Per document with common lines: their places and how many words they hold."""
     common = common_lines(docs).withColumnRenamed("line", "common_line")
     return (
-        docs.select("doc_id", "source", text_key(F.col("text")).alias("text_key"), F.explode(_short_lines(F.col("text"))).alias("held"))
+        docs.select("doc_id", "source", text_key(F.col("text")).alias("text_key"), F.explode(_placed_lines(F.col("text"))).alias("held"))
         .join(common, (F.col("held.line") == F.col("common_line")) & F.col("source").eqNullSafe(F.col("host")))
         .groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("text_key").alias("_key"))
         .agg(F.collect_set(F.struct("held.at", "held.words")).alias("common"))

@@ -121,6 +121,23 @@ def test_repeated_lists_of_short_lines_go(spark):
     assert found == {0: texts[0], 1: f"{prose(31)}\n{prose(81)}"}
 
 
+def test_a_short_menu_of_whole_lines_goes(spark):
+    menu = "Home\nShop\nHelp\nAbout\n"
+    texts = [f"{prose(at)}\n{menu}{prose(at + 50)}" for at in (30, 31)]
+    found = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(table(spark, texts)).collect()}
+    assert found[0] == texts[0] and found[1] == f"{prose(31)}\n{prose(81)}"
+
+
+def test_long_notices_go_and_paragraphs_of_near_copies_stay(spark):
+    notice, paragraphs = prose(1, 7), [prose(at, 7) for at in range(2, 6)]
+    assert len(notice) > 300
+    pages = [f"{prose(100 + at)}\n{notice}\n{prose(200 + at)}" for at in range(30)]
+    copies = ["\n".join([*paragraphs, f"copy number {at}"]) for at in range(30)]
+    docs = table(spark, pages + copies, sources=("a",))
+    found = {r["doc_id"]: r["text"] for r in quality_rules.keep_good_documents(docs).collect()}
+    assert found == {at: text.replace(notice + "\n", "") for at, text in enumerate(pages + copies)}
+
+
 def test_common_lines_of_a_host_are_removed(spark):
     menu = "Home About Contact Imprint"
     texts = [prose(at) + "\n" + menu for at in range(30)] + ["\n".join([menu] * 9)] + [prose(500)] * 40
