@@ -11,10 +11,9 @@ text line, short passages are common turns of phrase and stay.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.storage import stored
 from tallyhouse.llm.text import text_key, with_computed, with_text
 from tallyhouse.sources.tables import read_table
 
@@ -53,17 +52,18 @@ def _windows(docs: DataFrame) -> DataFrame:
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """Per document with repeats: the first lines of its windows that occur earlier in the corpus.
 
-    A window that shares only the counted bits with another is its own first occurrence, so it drops out.
+    Windows stay where the counted bits have put them: all places of a window are
+    there already, so ranking them needs no further shuffle.  A window that shares
+    only the counted bits with another is its own first occurrence and drops out.
     """
-    windows = _windows(docs)
     counted = F.shiftrightunsigned("window", 64 - COUNTED_BITS)
-    found = windows.groupBy(counted.alias("counted")).agg(F.count("*").alias("places")).where("places > 1")
-    repeated = stored(windows.join(found, counted == F.col("counted"), "left_semi"), "repeated-windows")
-    place = F.struct("doc_id", "place")
-    first = repeated.groupBy("window").agg(F.min(place).alias("first"))
+    windows = _windows(docs).withColumn("counted", counted)
+    found = windows.groupBy("counted").agg(F.count("*").alias("places")).where("places > 1")
+    in_order = Window.partitionBy("counted", "window").orderBy("doc_id", "place")
     return (
-        repeated.join(first, "window")
-        .where(~place.eqNullSafe(F.col("first")))
+        windows.join(found, "counted", "left_semi")
+        .withColumn("occurrence", F.rank().over(in_order))
+        .where("occurrence > 1")
         .groupBy("doc_id", F.shiftright("place", 32).cast("int").alias("text_key"))
         .agg(F.array_sort(F.collect_set(_start(F.col("place")))).alias("starts"))
     )
