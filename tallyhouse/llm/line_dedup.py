@@ -21,8 +21,6 @@ from tallyhouse.sources.tables import read_table
 LINE_END = r"(?<=\n)(?!\n)|(?<=[.!?,;:n] )"
 WINDOW_LINES = 3
 MIN_PASSAGE_CHARS = 160
-#: Windows are first counted by this many bits of their hash, which takes less room than all 64.
-COUNTED_BITS = 40
 
 
 def _lines(text):
@@ -37,8 +35,8 @@ def _windows(docs: DataFrame) -> DataFrame:
     """One row per window: its hash, place and document.  Shorter texts are one window.
 
     The place joins the key of the text and the window's first line in one number.
-    Rows are written to shuffles several times, so they hold no more than they need,
-    and what neighbours have in common comes last, where it compresses best.
+    There are many rows, so they hold no more than they need, and what neighbours
+    have in common comes last, where it compresses best in the shuffle.
     """
     lines = [F.trim(F.get("lines", F.col("start") + k), F.lit(" \t\r\n")) for k in range(WINDOW_LINES)]
     return (
@@ -52,16 +50,12 @@ def _windows(docs: DataFrame) -> DataFrame:
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """Per document with repeats: the first lines of its windows that occur earlier in the corpus.
 
-    Windows stay where the counted bits have put them: all places of a window are
-    there already, so ranking them needs no further shuffle.  A window that shares
-    only the counted bits with another is its own first occurrence and drops out.
+    Windows are shuffled once.  Equal ones then stand in the order of their
+    documents, and all but the first are repeats.
     """
-    counted = F.shiftrightunsigned("window", 64 - COUNTED_BITS)
-    windows = _windows(docs).withColumn("counted", counted)
-    found = windows.groupBy("counted").agg(F.count("*").alias("places")).where("places > 1")
-    in_order = Window.partitionBy("counted", "window").orderBy("doc_id", "place")
+    in_order = Window.partitionBy("window").orderBy("doc_id", "place")
     return (
-        windows.join(found, "counted", "left_semi")
+        _windows(docs)
         .withColumn("occurrence", F.rank().over(in_order))
         .where("occurrence > 1")
         .groupBy("doc_id", F.shiftright("place", 32).cast("int").alias("text_key"))
