@@ -123,12 +123,18 @@ def order_measures(
 
 
 def account_measures(
-    orders: DataFrame, product: DataFrame, country: DataFrame, accounts: DataFrame, sizes: Sizes = None
+    orders: DataFrame,
+    product: DataFrame,
+    country: DataFrame,
+    accounts: DataFrame,
+    sizes: Sizes = None,
+    grain: str = "year",
 ) -> DataFrame:
-    """``order_measures`` per account and year instead of date: each order counts for its distinct accounts."""
+    """``order_measures`` per account and year or month instead of date: each order counts for its distinct accounts."""
     pairs = accounts.select("order_id", "account_id").distinct()
-    owned = orders.join(pairs, orders["source_order_id"] == pairs["order_id"]).withColumn("year", F.year("order_date"))
-    return _placed(priced_sums(owned, product, "year", "account_id", "country", sizes=sizes), country, sizes)
+    period = F.year("order_date") if grain == "year" else period_start("order_date", grain)
+    owned = orders.join(pairs, orders["source_order_id"] == pairs["order_id"]).withColumn(grain, period)
+    return _placed(priced_sums(owned, product, grain, "account_id", "country", sizes=sizes), country, sizes)
 
 
 def _placed(priced: DataFrame, country: DataFrame, sizes: Sizes) -> DataFrame:
@@ -197,6 +203,35 @@ def top_customers_by_year(measures: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def customer_retention(measures: DataFrame) -> DataFrame:
+    """How many accounts of each starting month order again in later months, and what they spend.
+
+    Takes ``account_measures`` by month.  An account's cohort is the month of its
+    first dated sales row.  Sales are summed per account and month first, so an
+    account is as long as its months and not as its orders.
+    """
+    monthly = (
+        measures.where("month is not null")
+        .groupBy("account_id", "month")
+        .agg(F.sum("revenue").alias("spend"))
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("account_id")))
+    )
+    cells = monthly.groupBy("cohort_month", "month").agg(
+        F.count("*").alias("active_accounts"), F.sum("spend").alias("total_spend")
+    )
+    # All accounts of a cohort are active in its first month.
+    cohort = Window.partitionBy("cohort_month")
+    started = F.max(F.when(F.col("month") == F.col("cohort_month"), F.col("active_accounts"))).over(cohort)
+    return cells.withColumn("cohort_accounts", started).select(
+        "cohort_month",
+        F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+        "cohort_accounts",
+        "active_accounts",
+        (F.col("active_accounts") / F.col("cohort_accounts")).alias("retention"),
+        "total_spend",
+    )
+
+
 def revenue_trend_by_region(
     orders: DataFrame, product: DataFrame, country: DataFrame, sizes: Sizes = None
 ) -> DataFrame:

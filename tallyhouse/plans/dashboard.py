@@ -54,10 +54,10 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return dash.kpi_summary(_measures(spark, data_dir))
 
 
-def _spending(spark: SparkSession, data_dir: str) -> DataFrame:
+def _spending(spark: SparkSession, data_dir: str, grain: str = "year") -> DataFrame:
     layers = sales_layers(spark, data_dir)
     accounts = read_table(spark, data_dir, "order_accounts")
-    return dash.account_measures(layers.orders, layers.product, layers.country, accounts, layers.lookup_rows)
+    return dash.account_measures(layers.orders, layers.product, layers.country, accounts, layers.lookup_rows, grain)
 
 
 def top_customers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -68,6 +68,11 @@ def top_customers_by_year(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
     return dash.top_customers_by_year(_spending(spark, data_dir), k)
 
 
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which share of each month's new accounts orders again, month by month."""
+    return dash.customer_retention(_spending(spark, data_dir, "month"))
+
+
 def filtered_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     start, end = TREND_RANGE
     measures = _measures(spark, data_dir, start=start, end=end, countries=FOCUS_COUNTRIES, item_types=FOCUS_ITEM_TYPES)

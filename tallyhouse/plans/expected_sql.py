@@ -173,3 +173,60 @@ report AS (
 SELECT any_value(side) AS side, sales_channel, order_count, total_units, total_revenue, total_profit
 FROM (SELECT DISTINCT * FROM report)
 GROUP BY sales_channel, order_count, total_units, total_revenue, total_profit HAVING count(*) = 1"""
+CUSTOMER_RETENTION = LAYERS + """,
+spent AS (
+    SELECT account_id, CAST(date_trunc('month', order_date) AS DATE) AS month, revenue
+    FROM sales s JOIN (SELECT DISTINCT order_id, account_id FROM order_accounts) a ON a.order_id = s.source_order_id
+    WHERE order_date IS NOT NULL
+),
+cohorts AS (SELECT account_id, min(month) AS cohort_month FROM spent GROUP BY account_id),
+cohort_sizes AS (SELECT cohort_month, count(*) AS cohort_accounts FROM cohorts GROUP BY cohort_month)
+SELECT cohort_month, date_diff('month', cohort_month, month) AS months_since, any_value(cohort_accounts) AS cohort_accounts,
+       count(DISTINCT account_id) AS active_accounts,
+       count(DISTINCT account_id) / any_value(cohort_accounts) AS retention, sum(revenue) AS total_spend
+FROM spent JOIN cohorts USING (account_id) JOIN cohort_sizes USING (cohort_month)
+GROUP BY cohort_month, month"""
+PRODUCT_PRICE_HISTORY = LAYERS + """,
+dated AS (
+    SELECT item_type, order_date, unit_cost, unit_price, count(*) AS orders
+    FROM clean WHERE item_type IS NOT NULL AND order_date IS NOT NULL AND unit_price IS NOT NULL AND unit_cost IS NOT NULL
+    GROUP BY ALL
+),
+daily AS (
+    SELECT item_type, order_date, unit_cost, unit_price, orders AS at_price,
+           sum(orders) OVER (PARTITION BY item_type, order_date) AS orders
+    FROM dated
+    QUALIFY row_number() OVER (PARTITION BY item_type, order_date ORDER BY at_price DESC, unit_cost, unit_price) = 1
+),
+starts AS (
+    SELECT item_type, order_date AS valid_from, unit_cost, unit_price
+    FROM daily
+    QUALIFY (unit_cost, unit_price) IS DISTINCT FROM lag((unit_cost, unit_price)) OVER (PARTITION BY item_type ORDER BY order_date)
+),
+periods AS (
+    SELECT item_type, valid_from, CAST(lead(valid_from) OVER (PARTITION BY item_type ORDER BY valid_from) - INTERVAL 1 DAY AS DATE) AS valid_to,
+           unit_cost, unit_price
+    FROM starts
+)
+SELECT p.item_type, valid_from, valid_to, p.unit_cost, p.unit_price, CAST(sum(orders) AS BIGINT) AS orders,
+       CAST(sum(orders - at_price) AS BIGINT) AS off_price_orders
+FROM periods p JOIN daily d ON d.item_type = p.item_type AND order_date >= valid_from AND order_date <= coalesce(valid_to, order_date)
+GROUP BY ALL"""
+TRACE_FAILED_ORDERS = f"""
+WITH traced AS (
+    SELECT * FROM sales_records
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY {_ORDER}, loaded_at, source_file) = 1
+)
+""" + "\nUNION ALL\n".join(
+    f"SELECT source_file, loaded_at, order_id, '{test}' AS test, {target} AS target FROM traced WHERE {failure}"
+    for test, target, failure in [
+        *[("not_null", f"'{c}'", f"{c} IS NULL") for c in _RAW.split(", ") if c != "sales_channel"],
+        ("not_null", "'sales_channel'", "sales_channel IS NULL OR sales_channel NOT IN ('Online', 'Offline')"),
+        ("accepted_values", "'order_priority'", "order_priority NOT IN ('H', 'M', 'L', 'C')"),
+        ("expression", "'units_sold'", "units_sold <= 0"),
+        ("expression", "'unit_price'", "unit_price < 0"),
+        ("expression", "'unit_cost'", "unit_cost < 0"),
+        ("no_ship_before_order", "NULL", "ship_date < order_date"),
+        ("orders_price_margin", "NULL", "unit_price < unit_cost"),
+    ]
+)
