@@ -9,6 +9,9 @@ looked for in the whole document.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,15 +25,26 @@ MIN_CONTAINMENT = 0.75
 SMALLEST_CLASS = 16
 
 
-def _exploded(rows: DataFrame) -> DataFrame:
-    """``rows`` with an array ``words``: one row per shingle, with its 64-bit hash."""
-    at = F.col("at")
-    return (
-        rows.where(F.size("words") > 0)
-        .select("*", F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - SHINGLE_WORDS, F.lit(0)))).alias("at"))
-        .withColumn("shingle", F.xxhash64(*(F.get("words", at + k) for k in range(SHINGLE_WORDS))))
+def _exploded(rows: DataFrame, widths: Iterable[int] = (SHINGLE_WORDS,)) -> DataFrame:
+    """``rows`` with an array ``words``: one row per run of so many words, with its 64-bit hash.
+
+    Fewer words than that are one run.
+    """
+    at, filled = F.col("at"), rows.where(F.size("words") > 0)
+    runs = [
+        filled.select("*", F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0)))).alias("at"))
+        .withColumn("shingle", F.xxhash64(*(F.get("words", at + k) for k in range(width))))
         .drop("words", "at")
-    )
+        for width in widths
+    ]
+    return reduce(DataFrame.unionAll, runs)
+
+
+def _widths(items: DataFrame) -> list[int]:
+    """The lengths of runs to look for: that of shingles, and those of all items with fewer words."""
+    length = F.size(words(lower_ascii(F.col("text")))).alias("length")
+    short = items.select(length).where(F.col("length").between(1, SHINGLE_WORDS - 1)).distinct().collect()
+    return [SHINGLE_WORDS, *(row["length"] for row in short)]
 
 
 def item_shingles(items: DataFrame) -> DataFrame:
@@ -61,22 +75,22 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, containment: float
     """One row per document and item it holds: doc_id, text_key, item_id, shingles, containment.
 
     Shingles are five words with A-Z in lower case.  An item of fewer words is
-    one shingle, which only a document of just these words holds.  NULL and
+    looked for as a run of just these words, anywhere in a document.  NULL and
     empty texts hold nothing and are held nowhere.  Items with equal texts are
     each reported; rows that repeat a document count once.
     """
     docs = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), "text")
-    shingles = stored(item_shingles(items), "item-shingles")
+    shingles, widths = stored(item_shingles(items), "item-shingles"), _widths(items)
     texts = docs.select("doc_id", "text_key", words(lower_ascii(F.col("text"))).alias("words"))
     candidates = stored(
-        _exploded(texts).join(item_signatures(shingles, containment), "shingle").select("doc_id", "text_key").distinct(),
+        _exploded(texts, widths).join(item_signatures(shingles, containment), "shingle").select("doc_id", "text_key").distinct(),
         "leak-candidates",
     ).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
     suspected = docs.join(
         candidates, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left_semi"
     )
     held = (
-        _exploded(suspected.select("doc_id", "text_key", words(lower_ascii(F.col("text"))).alias("words")))
+        _exploded(suspected.select("doc_id", "text_key", words(lower_ascii(F.col("text"))).alias("words")), widths)
         .join(shingles, "shingle")
         .distinct()
         .groupBy("doc_id", "text_key", "item", "shingles")

@@ -3,7 +3,8 @@
 A tree builder opens and closes elements, also where tags are left out, and lays
 out each one when it ends: blocks stand on lines of their own, paragraphs are set
 apart by a blank line, list items are marked and indented, and table cells are
-padded to columns.  Elements that a browser does not show give no text.
+padded to columns, also where they span several.  Elements that a browser does
+not show give no text; inside an invisible one, children can be visible again.
 """
 
 from __future__ import annotations
@@ -24,12 +25,12 @@ from tallyhouse.sources.tables import read_table
 ship_by_value(__name__)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("head script style template noscript title datalist iframe object audio video svg canvas select textarea".split())
+UNSEEN = frozenset("head script style template noscript title datalist iframe object audio video canvas".split())
 #: What can stand in a page's head; anything else ends it, as its end tag and the body's tag can be left out.
 IN_HEAD = frozenset("html head title base link meta style script noscript template basefont bgsound noframes".split())
 #: Blocks that a blank line sets apart, and blocks that only start a new line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
-PLAIN = frozenset("html body div article section nav header footer main aside form fieldset address li dt dd tr td th caption thead tbody tfoot figcaption details summary".split())
+PLAIN = frozenset("html body div article section nav header footer main aside form fieldset address li dt dd tr td th caption thead tbody tfoot figcaption details summary option optgroup text textarea".split())
 #: Open elements that a new element ends, and the ancestors beyond which it does not look.
 ENDS = {
     "li": ({"li"}, {"ul", "ol"}),
@@ -41,11 +42,16 @@ ENDS = {
     "thead": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
     "tbody": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
     "tfoot": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
+    "option": ({"option"}, {"select", "datalist"}),
+    "optgroup": ({"option", "optgroup"}, {"select"}),
     "body": ({"head"}, set()),
 }
-_HIDDEN = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)")
+_REMOVED = re.compile(r"(?i)(?<![\w-])display\s*:\s*none")
+_VISIBILITY = re.compile(r"(?i)(?<![\w-])visibility\s*:\s*(visible|hidden|collapse)")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 _BREAK = "\x00"
+#: The most columns and rows that a browser lets a cell span.
+MAX_COLUMNS, MAX_ROWS = 1000, 65534
 
 
 @dataclass
@@ -53,10 +59,13 @@ class Element:
     """An open element; inline ones share the parts of the block around them."""
 
     tag: str
-    seen: bool
+    seen: bool  # laid out at all, with everything inside it
+    visible: bool = True  # whether its own text shows
     parts: list = field(default_factory=list)  # inline text, or (set apart?, lines) of a block
     rows: list = field(default_factory=list)  # a table's rows, also those inside other elements, or a row's cells
     items: int = 0
+    span: tuple[int, int] = (1, 1)  # columns and rows of a cell
+    lines: list = field(default_factory=list)  # a finished cell's text
 
 
 def _lines(parts: list) -> list[str]:
@@ -73,19 +82,58 @@ def _lines(parts: list) -> list[str]:
             if block:
                 if lines and (gap or spaced):
                     lines.append("")
-                lines.extend(block)
+                if lines:
+                    lines.extend(block)
+                else:
+                    lines = block  # only its parent holds a finished block
                 gap = spaced
     return lines
 
 
-def _columns(rows: list[list[list[str]]]) -> list[str]:
+def _columns(rows: list[list[Element]]) -> list[str]:
     """A table's cells, padded to the widest of their column; cells can hold several lines."""
-    widths = [max(max(map(len, cell), default=0) for cell in column) for column in zip_longest(*rows, fillvalue=[])]
-    return [
-        "  ".join(text.ljust(width) for text, width in zip(line, widths)).rstrip()
-        for row in rows
-        for line in zip_longest(*row, fillvalue="")
-    ]
+    placed: list[list[tuple[int, Element]]] = []
+    taken: dict[int, int] = {}  # by column, the row at which a cell from above ends
+    widths: dict[int, int] = {}
+    for at, row in enumerate(rows):
+        column = 0
+        placed.append([])
+        for cell in row:
+            while taken.get(column, 0) > at:
+                column += 1
+            columns, down = cell.span
+            placed[-1].append((column, cell))
+            if down > 1:
+                taken.update(dict.fromkeys(range(column, column + columns), at + down))
+            if columns == 1:
+                widths[column] = max(widths.get(column, 0), max(map(len, cell.lines), default=0))
+            column += columns
+    width = max(widths, default=-1) + 1
+    for column, cell in (place for row in placed for place in row if place[1].span[0] > 1):
+        # The last column that a cell spans takes what the others have no room for.
+        last = max(min(column + cell.span[0], width) - 1, column)
+        room = sum(widths[at] + 2 for at in range(column, last) if at in widths)
+        widths[last] = max(widths.get(last, 0), max(map(len, cell.lines), default=0) - room)
+    starts, start = {}, 0
+    for column in range(max(widths, default=-1) + 1):
+        starts[column] = start
+        start += widths[column] + 2 if column in widths else 0
+    lines = []
+    for row in placed:
+        for texts in zip_longest(*(cell.lines for _, cell in row), fillvalue=""):
+            line = ""
+            for (column, _), text in zip(row, texts):
+                if text:
+                    line = line.ljust(starts.get(column, start))
+                    line += ("  " if line and not line.endswith("  ") else "") + text
+            lines.append(line)
+    return lines
+
+
+def _span(value: str | None, most: int) -> int:
+    """A span attribute as browsers read it: 1 unless it is a positive number."""
+    digits = re.match(r"\s*\+?([0-9]{1,9})", value or "")
+    return min(max(int(digits[1]), 1), most) if digits else 1
 
 
 class PageBuilder(HTMLParser):
@@ -94,6 +142,7 @@ class PageBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open = [Element("", True)]
+        self.depths: dict[str, list[int]] = {}  # where the open elements of each tag are, innermost last
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in IN_HEAD:
@@ -106,14 +155,20 @@ class PageBuilder(HTMLParser):
             self._end_open(ended, within)
         around = self.open[-1]
         if tag in VOID:
-            if around.seen and tag in ("br", "hr"):
+            if around.seen and around.visible and tag in ("br", "hr"):
                 around.parts.append(_BREAK if tag == "br" else (True, []))
             return
         values = dict(attrs)
-        hidden = tag in UNSEEN or "hidden" in values or _HIDDEN.search(values.get("style") or "")
-        element = Element(tag, around.seen and not hidden)
+        style = values.get("style") or ""
+        removed = tag in UNSEEN or "hidden" in values or _REMOVED.search(style)
+        visibility = _VISIBILITY.search(style)
+        visible = visibility[1].lower() == "visible" if visibility else around.visible
+        element = Element(tag, around.seen and not removed, visible)
+        if tag in ("td", "th"):
+            element.span = _span(values.get("colspan"), MAX_COLUMNS), _span(values.get("rowspan"), MAX_ROWS)
         if not block and element.seen:
             element.parts = around.parts
+        self.depths.setdefault(tag, []).append(len(self.open))
         self.open.append(element)
 
     def handle_endtag(self, tag: str) -> None:
@@ -122,40 +177,43 @@ class PageBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if _SPACE.sub("", data):
             self._end_head()
-        if self.open[-1].seen:
-            text = data.replace(_BREAK, "")
-            self.open[-1].parts.append(text)
+        if self.open[-1].seen and self.open[-1].visible:
+            self.open[-1].parts.append(data.replace(_BREAK, ""))
 
     def _end_head(self) -> None:
         """End the head if it is the innermost open element."""
         while self.open[-1].tag == "head":
             self._end_last()
 
+    def _innermost(self, tags: set[str]) -> int:
+        """The place of the innermost open element with one of the tags; 0 if there is none."""
+        return max((self.depths[tag][-1] for tag in tags if self.depths.get(tag)), default=0)
+
     def _end_open(self, tags: set[str], within: set[str]) -> None:
-        """End the innermost open element with one of the tags, and all inside it."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in tags:
-                while len(self.open) > depth:
-                    self._end_last()
-                return
-            if self.open[depth].tag in within:
-                return
+        """End the innermost open element with one of the tags, and all inside it, but none around one of ``within``."""
+        depth = self._innermost(tags)
+        if depth > self._innermost(within - tags):
+            while len(self.open) > depth:
+                self._end_last()
 
     def _end_last(self) -> None:
-        element, around = self.open.pop(), self.open[-1]
+        element = self.open.pop()
+        self.depths[element.tag].pop()
+        around = self.open[-1]
         tag = element.tag
         if not element.seen or element.parts is around.parts:
             return
-        if tag == "pre":
+        if tag in ("pre", "textarea"):
             lines = "".join(part if isinstance(part, str) else "\n".join(part[1]) for part in element.parts).replace(_BREAK, "\n").strip("\n").split("\n")
         else:
             lines = _lines(element.parts)
         if tag in ("td", "th") and around.tag == "tr":
-            around.rows.append(lines)
+            element.lines = lines
+            around.rows.append(element)
         elif tag == "tr":
-            table = next((outer for outer in reversed(self.open) if outer.tag == "table"), None)
+            table = self._innermost({"table"})
             if table:
-                table.rows.append(element.rows)
+                self.open[table].rows.append(element.rows)
             else:
                 lines += _columns([element.rows])
             around.parts.append((False, lines))

@@ -115,6 +115,8 @@ def _pairs_by_rare_shingles(texts: DataFrame, labels: DataFrame) -> DataFrame:
     Each text's shingles are ranked from the rarest on.  What two texts share can
     only follow the first shingle that both hold, so in similar texts that one
     comes early: pairs meet there, and only if enough shingles follow in both.
+    The largest component at a shingle never meets itself there, so a large family
+    costs its size times the number of other texts.
     """
     held = stored(texts.select("node", F.explode(_shingles("text")).alias("shingle")), "open-shingles")
     spread = held.groupBy("shingle").agg(F.count("*").alias("spread"))
@@ -126,17 +128,28 @@ def _pairs_by_rare_shingles(texts: DataFrame, labels: DataFrame) -> DataFrame:
         .withColumn("rest", F.col("shingles") - F.col("rank") + 1)
         .where((F.col("spread") > 1) & (100 * F.col("rest") >= MIN_PERCENT * F.col("shingles")))
     )
-    early = stored(ranked.join(labels, "node").select("shingle", "node", "component", "shingles", "rest"), "rare-shingles")
+    placed = stored(ranked.join(labels, "node").select("shingle", "node", "component", "shingles", "rest"), "rare-shingles")
+    largest = (
+        placed.groupBy("shingle", "component")
+        .agg(F.count("*").alias("members"))
+        .groupBy("shingle")
+        .agg(F.max(F.struct("members", "component")).alias("largest"), F.count("*").alias("components"))
+        .where("components > 1")
+    )
+    early = stored(
+        placed.join(largest, "shingle").withColumn("in_largest", F.col("component") == F.col("largest.component")).drop("largest", "components"),
+        "meeting-shingles",
+    )
     shorter = early.where((100 + MIN_PERCENT) * F.col("rest") >= 2 * MIN_PERCENT * F.col("shingles")).select(
-        "shingle", *(F.col(name).alias(f"other_{name}") for name in ("node", "component", "shingles", "rest"))
+        "shingle", *(F.col(name).alias(f"other_{name}") for name in ("node", "component", "shingles", "rest", "in_largest"))
     )
     enough = (100 + MIN_PERCENT) * F.least("rest", "other_rest") >= MIN_PERCENT * (F.col("shingles") + F.col("other_shingles"))
     in_order = F.struct("other_shingles", "other_node") < F.struct(F.col("shingles").alias("other_shingles"), F.col("node").alias("other_node"))
-    return (
-        early.join(shorter, "shingle")
-        .where(in_order & (F.col("component") != F.col("other_component")) & enough)
-        .select(F.col("other_node").alias("centre"), "node")
+    meetings = early.where("not in_largest").join(shorter, "shingle").unionByName(
+        early.where("in_largest").join(shorter.where("not other_in_largest"), "shingle")
     )
+    apart = F.col("component") != F.col("other_component")
+    return meetings.where(in_order & apart & enough).select(F.col("other_node").alias("centre"), "node")
 
 
 def _components(members: DataFrame, texts: DataFrame) -> DataFrame:

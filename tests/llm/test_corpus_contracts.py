@@ -32,6 +32,11 @@ def shingles(text, lower=True):
     return {tuple(words[at : at + width]) for at in range(len(words) - width + 1)} if words else set()
 
 
+def runs(text, width):
+    words = WORD.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
+    return {tuple(words[at : at + width]) for at in range(len(words) - width + 1)}
+
+
 def near_copies(base: str, count: int, changes: int, seed: int) -> list[str]:
     rng, copies = random.Random(seed), []
     for _ in range(count):
@@ -70,6 +75,19 @@ def test_near_copies_within_a_family_of_letters_are_linked(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == {at: at - at % 2 if at < 200 else at for at in range(600)}
 
 
+def test_strays_near_a_large_family_are_told_apart(spark):
+    """One family of near copies; five more texts share 70 per cent with it, two of these 80 with each other."""
+    words = lambda name, count: " ".join(f"{name}x{at}" for at in range(count))
+    form = words("form", 104)
+    texts = [f"{form} {words('kin', 18)} own{at}" for at in range(400)]
+    texts += [f"{form} {words(f'stray{min(at, 3)}', 14)} {words(f'last{at}', 8)}" for at in range(5)]
+    found = near_duplicates.duplicate_components(table(spark, texts)).collect()
+    sets = [shingles(text) for text in texts[399:]]
+    linked = lambda a, b: 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])
+    assert linked(4, 5) and not any(linked(a, b) for a in range(4) for b in range(a + 1, 6))
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict.fromkeys(range(400), 0) | {400: 400, 401: 401, 402: 402, 403: 403, 404: 403}
+
+
 def test_benchmark_items_equal_brute_force(spark):
     items = [prose(at, 3) for at in range(20)] + ["three word item", None, "", prose(5, 3)]
     texts = [prose(100 + at, 30) for at in range(30)] + [None, "", "Three word ITEM", "three word item here"]
@@ -81,8 +99,9 @@ def test_benchmark_items_equal_brute_force(spark):
         (doc, item)
         for doc, text in enumerate(texts)
         for item, wanted in enumerate(map(shingles, items))
-        if wanted and len(wanted & shingles(text)) >= 0.75 * len(wanted)
+        if wanted and len(wanted & runs(text, len(min(wanted)))) >= 0.75 * len(wanted)
     }
+    assert {(32, 20), (33, 20)} <= held  # three words, alone and inside a longer text
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
     docs = table(spark, texts)
     assert {(r["doc_id"], r["item_id"]) for r in decontamination.contaminated_documents(docs, benchmark).collect()} == held
@@ -214,8 +233,16 @@ def test_repeated_rows_and_ids_are_judged_alike(spark):
         ("<div><tr><td>a<td>b<tr><td>c</div>d", "a  b\nc\nd"),
         ("<head><title>t</title><style>s</style><p>seen</p>too", "seen\n\ntoo"),
         ("<head><title>t</title>\n<noscript><p>x</p></noscript>\nseen <b>too</b>", "seen too"),
+        ("<table><tr><td colspan=2>wide<td>z<tr><td>aaa<td>b<td>c</table>", "wide    z\naaa  b  c"),
+        ("<table><tr><td colspan=2>wider head<td>z<tr><td>a<td>b<td>c</table>", "wider head  z\na  b        c"),
+        ("<table><tr><td colspan=3>a<td colspan=3>b<tr><td colspan=3>ccc<td colspan=3>d</table>", "a    b\nccc  d"),
+        ("<table><tr><td rowspan=2>r<td>1<tr><td>2<tr><td>s<td>3</table>", "r  1\n   2\ns  3"),
+        ("<p style='visibility:hidden'>no <b style='visibility: visible'>yes</b> no</p>after", "yes\n\nafter"),
+        ("<div style='display:none'>no <b style='visibility: visible'>no</b></div>after", "after"),
+        ("<select><option>one<option>two</select><textarea>as\n typed</textarea>", "one\ntwo\nas\n typed"),
+        ("<svg><title>x</title><text>label</text><text>other</text></svg>", "label\nother"),
         ("<pre>x\n  y</pre>&lt;&eacute;", "x\n  y\n\n<é"),
-        ("<div>" * 5000 + "deep", "deep"),
+        ("<div>" * 50_000 + "deep", "deep"),
     ],
 )
 def test_pages_are_laid_out(html, text):
