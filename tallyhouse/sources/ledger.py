@@ -2,7 +2,8 @@
 
 The clean orders lie in buckets by order id.  Taking in new records reads and
 rewrites only the buckets that hold their orders; all other stored rows stay as
-they are.  Each row notes the load that last changed it and the row it replaced, so
+they are.  Only the new records are shuffled, into the same buckets; each bucket is
+then merged by itself, so stored rows go from their old file to the new one directly.  Each row notes the load that last changed it and the row it replaced, so
 a load's changes can be read back, and the order totals are brought up to date from
 them instead of being summed again.
 
@@ -16,14 +17,16 @@ which leaves time to finish reading them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.keys import channel_flag, surrogate_key
-from ..operators.dedup import ordering_key, record_of
+from ..operators.dedup import earliest_orders, ordering_key
 from ..operators.totals import SUMS, TOTAL_KEYS, order_totals, updated_totals
 from ..schemas import RAW_COLUMNS, RAW_SCHEMA
 from ..storage import remove_folder
@@ -32,6 +35,12 @@ from .batches import read_batches, write_batch
 #: Choose enough buckets that one fits in a task's memory; the number must stay the same for a folder.
 BUCKETS = 16
 
+#: Up to so many new orders of a bucket are looked up in memory (about 250 bytes each); more are sorted, which may use disk.
+HASHED_ORDERS = 2_000_000
+
+#: Buckets that are merged at the same time, each by a job of its own.
+MERGED_AT_ONCE = 16
+
 #: Clean row and fact row of an order side by side, the load that last changed it and the clean row it replaced.
 STORED_SCHEMA = T.StructType(
     [
@@ -42,6 +51,7 @@ STORED_SCHEMA = T.StructType(
         T.StructField("former", RAW_SCHEMA),
     ]
 )
+_ARRIVED_SCHEMA = T.StructType([*RAW_SCHEMA.fields, T.StructField("bucket", T.IntegerType())])
 STATE_SCHEMA = T.StructType(
     [T.StructField("load", T.LongType()), T.StructField("written", T.MapType(T.IntegerType(), T.LongType()))]
 )
@@ -112,12 +122,21 @@ class OrderLedger:
         load = last + 1 if load is None else load
         if load <= last:
             return
-        touched = [row[0] for row in records.select(self._bucket()).distinct().collect()]
-        present = self._stored({bucket: written[bucket] for bucket in touched if bucket in written})
-        merged = _merged(present, records, load).withColumns(
-            {"id": surrogate_key("order_id", "order_date"), "is_online": channel_flag("sales_channel"), "bucket": self._bucket()}
-        )
-        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{self.folder}/orders/load={load}")
+        arrived = f"{self.folder}/arrived/load={load}"
+        earliest_orders(records).withColumn("bucket", self._bucket()).write.mode("overwrite").partitionBy("bucket").parquet(arrived)
+        sizes = self.spark.read.schema(_ARRIVED_SCHEMA).parquet(arrived).groupBy("bucket").count().collect()
+        touched = [row["bucket"] for row in sizes]
+
+        def merge(bucket: int, orders: int) -> None:
+            new = self.spark.read.schema(RAW_SCHEMA).parquet(f"{arrived}/bucket={bucket}")
+            present = self._stored({bucket: written[bucket]}) if bucket in written else None
+            _merged(present, new, load, orders <= HASHED_ORDERS).write.mode("overwrite").parquet(self._path(bucket, load))
+
+        in_this_job = inheritable_thread_target(self.spark)
+        with ThreadPoolExecutor(MERGED_AT_ONCE) as pool:
+            for merging in [pool.submit(in_this_job(merge), *row) for row in sizes]:
+                merging.result()
+        remove_folder(self.spark, arrived)
 
         changed = self._stored(dict.fromkeys(touched, load)).where(F.col("changed_in") == load)
         totals = updated_totals(self.totals(), changed.select(*RAW_COLUMNS), changed.where("former is not null").select("former.*"))
@@ -140,20 +159,22 @@ class OrderLedger:
         self._replaced = folders
 
 
-def _merged(present: DataFrame, records: DataFrame, load: int) -> DataFrame:
-    """The stored rows with new records taken in: each order keeps whichever record comes first.
+def _merged(present: DataFrame | None, new: DataFrame, load: int, in_memory: bool) -> DataFrame:
+    """A bucket's stored rows with its new orders taken in: each order keeps whichever record comes first.
 
-    Records of one order are combined inside each task first, so an order that is
-    delivered very often does not burden one task.
+    Both sides are read by one task, so Spark joins them where they are, without a shuffle.
     """
-    stored = F.struct(ordering_key().alias("record"), "changed_in", "former")
-    rows = present.select("order_id", ordering_key().alias("record"), stored.alias("stored"))
-    found = records.select("order_id", ordering_key().alias("record"), F.lit(None).cast(rows.schema["stored"].dataType).alias("stored"))
-    best = rows.unionByName(found).groupBy("order_id").agg(F.min("record").alias("record"), F.max("stored").alias("stored"))
-    same = F.col("record").eqNullSafe(F.col("stored.record"))
-    former = F.when(F.col("stored").isNotNull(), record_of(F.col("stored.record"), F.col("order_id")))
-    return best.select(
-        record_of(F.col("record"), F.col("order_id")).alias("row"),
-        F.when(same, F.col("stored.changed_in")).otherwise(F.lit(load)).alias("changed_in"),
-        F.when(same, F.col("stored.former")).otherwise(former).alias("former"),
-    ).select("row.*", "changed_in", "former")
+    arrived = new.select(F.struct(*RAW_COLUMNS).alias("arrived"))
+    if present is None:
+        rows = arrived.select("arrived.*", F.lit(load).cast("bigint").alias("changed_in"), F.lit(None).cast(RAW_SCHEMA).alias("former"))
+    else:
+        stored = present.select(F.struct(*RAW_COLUMNS).alias("stored"), "changed_in", "former").coalesce(1)
+        arrived = arrived.coalesce(1).hint("shuffle_hash" if in_memory else "merge")
+        both = stored.join(arrived, F.col("stored.order_id").eqNullSafe(F.col("arrived.order_id")), "full_outer")
+        earlier = F.col("stored").isNull() | (F.col("arrived").isNotNull() & (ordering_key("arrived.") < ordering_key("stored.")))
+        rows = both.select(
+            F.when(earlier, F.col("arrived")).otherwise(F.col("stored")).alias("row"),
+            F.when(earlier, F.lit(load)).otherwise(F.col("changed_in")).alias("changed_in"),
+            F.when(earlier, F.col("stored")).otherwise(F.col("former")).alias("former"),
+        ).select("row.*", "changed_in", "former")
+    return rows.withColumns({"id": surrogate_key("order_id", "order_date"), "is_online": channel_flag("sales_channel")})

@@ -12,7 +12,7 @@ from tallyhouse.operators.totals import order_totals
 from tallyhouse.plans import refresh
 from tallyhouse.plans.layers import LOOKUP_BUILDERS
 from tallyhouse.plans.loads import _suffix
-from tallyhouse.schemas import RAW_SCHEMA
+from tallyhouse.schemas import RAW_COLUMNS, RAW_SCHEMA
 from tallyhouse.sources import ledger as ledgers
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import orders as streams
@@ -65,6 +65,16 @@ def test_a_load_rewrites_only_the_buckets_of_its_orders(spark, ledger):
     assert sum(before[bucket] != after[bucket] for bucket in before) == 1
 
 
+@pytest.mark.parametrize("in_memory", [True, False])
+def test_stored_orders_are_merged_without_a_shuffle(spark, tmp_path, in_memory):
+    first, second = (spark.createDataFrame(records(seed), RAW_SCHEMA) for seed in (1, 2))
+    ledgers._merged(None, earliest_orders(first), 0, in_memory).write.parquet(f"{tmp_path}/stored")
+    earliest_orders(second).write.parquet(f"{tmp_path}/new")
+    merged = ledgers._merged(spark.read.parquet(f"{tmp_path}/stored"), spark.read.parquet(f"{tmp_path}/new"), 1, in_memory)
+    assert "Exchange" not in merged._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(merged.select(*RAW_COLUMNS)) == rows_of(earliest_orders(first.unionByName(second)))
+
+
 def test_a_repeated_load_changes_nothing_and_a_broken_one_is_made_good(spark, ledger, monkeypatch):
     first, second = (spark.createDataFrame(records(seed), RAW_SCHEMA) for seed in (1, 2))
     ledger.take_in(first, 0)
