@@ -12,6 +12,8 @@ from .loads import _suffix
 from .refresh import NEW_LOADS_FROM
 
 CLOSED, PRESENT, HISTORY = "closed_order_versions", "present_order_versions", "order_history"
+#: The versions that the last extension found, before they are dealt out to the tables above.
+FOUND = "found_order_versions"
 
 
 def extend_history(warehouse: Warehouse, records: DataFrame) -> DataFrame:
@@ -25,6 +27,7 @@ def extend_history(warehouse: Warehouse, records: DataFrame) -> DataFrame:
         versions = later_versions(warehouse.table("raw", PRESENT), records)
     else:
         versions = order_versions(records)
+    versions = warehouse.replace(versions, "raw", FOUND)  # worked out once for both tables
     warehouse.create_if_missing("raw", CLOSED, versions.schema)
     known = warehouse.table("raw", CLOSED).select(F.col("order_id").alias("known_id"), F.col("valid_from").alias("known_from"))
     is_known = F.col("order_id").eqNullSafe(F.col("known_id")) & (F.col("valid_from") == F.col("known_from"))

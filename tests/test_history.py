@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
 from test_ledger import records, rows_of
 
 from tallyhouse.operators.dedup import earliest_orders
@@ -39,6 +40,13 @@ def test_a_history_extended_load_by_load_equals_one_made_at_once(spark):
     assert rows_of(history) == rows_of(order_versions(raw))
 
 
+def test_each_record_is_read_once_for_the_history(spark):
+    raw, read = loaded(spark), spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda load: read.add(1) or load, "timestamp_ntz").asNondeterministic()
+    extend_history(Warehouse(spark, suffix=_suffix()), raw.withColumn("loaded_at", counted("loaded_at")))
+    assert read.value == raw.count()
+
+
 def test_replay_repeats_undated_orders_until_a_load_has_dates(spark):
     undated = loaded(spark).selectExpr(*(f"cast(null as date) as {name}" if name == "order_date" else name for name in RAW_COLUMNS), "loaded_at")
     until = [fact_orders(earliest_orders(undated.where(f"loaded_at <= timestamp_ntz'{load}'"))) for load in LOADS]
