@@ -130,7 +130,8 @@ class OrderLedger:
         def merge(bucket: int, orders: int) -> None:
             new = self.spark.read.schema(RAW_SCHEMA).parquet(f"{arrived}/bucket={bucket}")
             present = self._stored({bucket: written[bucket]}) if bucket in written else None
-            _merged(present, new, load, orders <= HASHED_ORDERS).write.mode("overwrite").parquet(self._path(bucket, load))
+            merged = _merged(present, new, load, orders <= HASHED_ORDERS)
+            merged.write.mode("overwrite").option("compression", "zstd").parquet(self._path(bucket, load))
 
         in_this_job = inheritable_thread_target(self.spark)
         with ThreadPoolExecutor(MERGED_AT_ONCE) as pool:

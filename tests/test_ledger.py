@@ -2,6 +2,7 @@
 
 import random
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -75,6 +76,14 @@ def test_stored_orders_are_merged_without_a_shuffle(spark, tmp_path, in_memory):
     assert rows_of(merged.select(*RAW_COLUMNS)) == rows_of(earliest_orders(first.unionByName(second)))
 
 
+def test_stored_orders_take_little_room(spark, ledger):
+    columns = {"order_id": "id", "order_date": "date'2015-03-01'", "sales_channel": "'Online'"}
+    orders = spark.range(50_000).selectExpr(*(f"cast({columns.get(f.name, 'null')} as {f.dataType.simpleString()}) as {f.name}" for f in RAW_SCHEMA))
+    ledger.take_in(orders)
+    files = [path for folder in ledger.bucket_folders().values() for path in Path(folder).glob("*.parquet")]
+    assert sum(path.stat().st_size for path in files) < 30 * 50_000  # the key alone is text of 32 hex digits
+
+
 def test_a_repeated_load_changes_nothing_and_a_broken_one_is_made_good(spark, ledger, monkeypatch):
     first, second = (spark.createDataFrame(records(seed), RAW_SCHEMA) for seed in (1, 2))
     ledger.take_in(first, 0)
