@@ -9,7 +9,7 @@ import pytest
 from tallyhouse.operators import analytics, dashboard
 from tallyhouse.operators.dedup import earliest_orders
 from tallyhouse.operators.normalize import dim_country, dim_product, fact_orders
-from tallyhouse.operators.totals import order_totals
+from tallyhouse.operators.totals import order_totals, updated_totals
 from tallyhouse.plans import refresh
 from tallyhouse.plans.layers import LOOKUP_BUILDERS
 from tallyhouse.plans.loads import _suffix
@@ -84,6 +84,16 @@ def test_stored_orders_take_little_room(spark, ledger):
     assert sum(path.stat().st_size for path in files) < 30 * 50_000  # the key alone is text of 32 hex digits
 
 
+def test_changes_of_totals_are_shuffled_once(spark):
+    old, added, removed = (spark.createDataFrame(records(seed), RAW_SCHEMA) for seed in (1, 2, 1))
+    totals = updated_totals(order_totals(old), added, removed.limit(0))
+    assert rows_of(totals) == rows_of(order_totals(old.unionByName(added)))
+    assert rows_of(updated_totals(totals, added.limit(0), removed)) == rows_of(order_totals(added))
+    stored = spark.createDataFrame(order_totals(old).collect(), order_totals(old).schema)
+    plan = updated_totals(stored, added, removed)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_a_repeated_load_changes_nothing_and_a_broken_one_is_made_good(spark, ledger, monkeypatch):
     first, second = (spark.createDataFrame(records(seed), RAW_SCHEMA) for seed in (1, 2))
     ledger.take_in(first, 0)
